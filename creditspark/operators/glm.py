@@ -162,8 +162,8 @@ def fit_binary_many(
     specs: Sequence[_Spec] | None = None,
     intercept: bool = True,
     scale: bool = True,
-    max_iter: int = 100,
-    tol: float = 1e-10,
+    max_iter: int = 50,
+    tol: float = 1e-9,
 ) -> list[GlmFit]:
     """Fit one binary GLM per spec, all in the same aggregate passes.
 
@@ -187,24 +187,35 @@ def fit_binary_many(
         mean = np.array([first[f"m{i}"] or 0.0 for i in range(len(xs))]) if (use_scale and intercept) else np.zeros(len(xs))
         sd = np.array([first[f"s{i}"] or 1.0 for i in range(len(xs))]) if use_scale else np.ones(len(xs))
         sd[sd == 0] = 1.0
-        zs = [(F.col(f"__x{i}") - F.lit(float(mean[i]))) / F.lit(float(sd[i])) for i in range(len(xs))]
-        feats = ([F.lit(1.0)] if intercept else []) + zs
-        p = len(feats)
+        zs = [((F.col(f"__x{i}") - F.lit(float(mean[i]))) / F.lit(float(sd[i]))).alias(f"__z{i}") for i in range(len(xs))]
+        zdesign = design.select("__y", *[F.col(f"__m{k}") for k in range(len(specs))], *zs)
+        feat_names = ([None] if intercept else []) + [f"__z{i}" for i in range(len(xs))]
+        p = len(feat_names)
         penalized = np.array(([False] if intercept else []) + [True] * len(xs))
-        Y = F.col("__y")
+
+        def fcol(j: int) -> Column:
+            return F.lit(1.0) if feat_names[j] is None else F.col(feat_names[j])
 
         def evaluate(betas: list[np.ndarray]):
-            aggs = []
+            etas = []
             for k, b in enumerate(betas):
                 eta = F.lit(0.0)
-                for j, f in enumerate(feats):
-                    eta = eta + F.lit(float(b[j])) * f
-                ll, sc, w = _row_terms(link, Y, eta)
+                for j in range(p):
+                    eta = eta + F.lit(float(b[j])) * fcol(j)
+                etas.append(eta.alias(f"__e{k}"))
+            step1 = zdesign.select("*", *etas)
+            terms = []
+            for k in range(len(betas)):
+                ll, sc, w = _row_terms(link, F.col("__y"), F.col(f"__e{k}"))
                 m = F.col(f"__m{k}")
-                aggs.append(F.sum(F.when(m, ll)).alias(f"ll{k}"))
-                aggs += [F.sum(F.when(m, sc * f)).alias(f"g{k}_{j}") for j, f in enumerate(feats)]
-                aggs += [F.sum(F.when(m, w * feats[a] * feats[c])).alias(f"h{k}_{a}_{c}") for a in range(p) for c in range(a, p)]
-            r = design.agg(*aggs).first()
+                terms += [F.when(m, ll).alias(f"__l{k}"), F.when(m, sc).alias(f"__s{k}"), F.when(m, w).alias(f"__w{k}")]
+            step2 = step1.select(*[c for c in step1.columns if not c.startswith("__e")], *terms)
+            aggs = []
+            for k in range(len(betas)):
+                aggs.append(F.sum(f"__l{k}").alias(f"ll{k}"))
+                aggs += [F.sum(F.col(f"__s{k}") * fcol(j)).alias(f"g{k}_{j}") for j in range(p)]
+                aggs += [F.sum(F.col(f"__w{k}") * fcol(a) * fcol(c)).alias(f"h{k}_{a}_{c}") for a in range(p) for c in range(a, p)]
+            r = step2.agg(*aggs).first()
             out = []
             for k in range(len(betas)):
                 g = np.array([r[f"g{k}_{j}"] or 0.0 for j in range(p)])
@@ -253,9 +264,15 @@ def fit_binary_many(
             scale_f = [1.0] * len(specs)
             cand = [betas[k] + steps[k] for k in range(len(specs))]
             cstats = evaluate(cand)
-            for _ in range(30):
-                worse = [k for k in range(len(specs)) if not done[k]
-                         and objective(k, cstats[k][0], cand[k]) > objective(k, stats[k][0], betas[k]) + 1e-12 * (1 + abs(objective(k, stats[k][0], betas[k])))]
+            stalled: set[int] = set()
+            for _ in range(8):
+                worse = []
+                for k in range(len(specs)):
+                    if done[k] or k in stalled:
+                        continue
+                    old_obj = objective(k, stats[k][0], betas[k])
+                    if objective(k, cstats[k][0], cand[k]) > old_obj + 1e-10 * (1 + abs(old_obj)):
+                        worse.append(k)
                 if not worse:
                     break
                 for k in worse:
@@ -267,9 +284,12 @@ def fit_binary_many(
                     continue
                 old_obj = objective(k, stats[k][0], betas[k])
                 new_obj = objective(k, cstats[k][0], cand[k])
+                if new_obj > old_obj + 1e-10 * (1 + abs(old_obj)):
+                    done[k] = True  # no further decrease possible along the Newton direction
+                    continue
                 move = np.max(np.abs(cand[k] - betas[k])) if p else 0.0
                 betas[k], stats[k] = cand[k], cstats[k]
-                if move < tol or abs(old_obj - new_obj) < 1e-13 * (1 + abs(new_obj)):
+                if move < tol or abs(old_obj - new_obj) < 1e-12 * (1 + abs(new_obj)):
                     done[k] = True
             if all(done):
                 break

@@ -265,3 +265,56 @@ def panel_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "column_name", "records", "distinct_records", (F.col("records") - F.col("distinct_records")).alias("repeated_rows"),
         F.col("restated_keys").cast("long"), "nulls", "nans",
     )
+
+
+def _over_current(body: str) -> str:
+    from creditspark.sources.panel import PANEL_CURRENT_SQL
+
+    return f"with panel as ({PANEL_CURRENT_SQL})\n{body}"
+
+
+# DuckDB statements of the same reports over the current panel, used as independent checks.
+STATUS_FREQUENCY_SQL = _over_current("""
+select status_time, false as is_total, count(*) as rows, count(*) / (select count(*) from panel) as share
+from panel group by status_time
+union all
+select null, true, count(*), 1.0 from panel
+""")
+
+STATUS_GROUP_MEANS_SQL = _over_current("""
+select status_time, count(*) as rows, avg(LTV_time) as mean_LTV_time, avg(FICO_orig_time) as mean_FICO_orig_time,
+  avg(interest_rate_time) as mean_interest_rate_time, avg(balance_time) as mean_balance_time,
+  avg(gdp_time) as mean_gdp_time, avg(uer_time) as mean_uer_time
+from panel group by status_time
+""")
+
+STATUS_BY_STATE_SQL = _over_current("""
+select state_orig_time, false as is_total,
+  count(*) filter (where status_time = 0) as active, count(*) filter (where status_time = 1) as defaults,
+  count(*) filter (where status_time = 2) as payoffs, count(*) as total
+from panel where state_orig_time is not null group by state_orig_time
+union all
+select null, true, count(*) filter (where status_time = 0), count(*) filter (where status_time = 1),
+  count(*) filter (where status_time = 2), count(*)
+from panel where state_orig_time is not null
+""")
+
+LTV_BAND_DEFAULT_RATE_SQL = _over_current("""
+select cast(case when LTV_time is null then 0 else least(greatest(floor(LTV_time / 10), 0), 14) end as integer) as ltv_band,
+  count(*) as rows, avg(LTV_time) as mean_ltv, avg(default_time) as default_rate
+from panel where default_time is not null group by 1
+""")
+
+FEATURE_QUANTILES_SQL = _over_current("""
+, long as (
+  select 'FICO_orig_time' as column_name, FICO_orig_time as v from panel
+  union all select 'LTV_time', LTV_time from panel
+  union all select 'balance_time', balance_time from panel
+  union all select 'interest_rate_time', interest_rate_time from panel
+), q as (
+  select column_name, quantile_cont(v, [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]) as qs, count(v) as n
+  from long group by column_name
+)
+select column_name, cast([0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99][i] as double) as prob, qs[i] as value, n
+from q, (select unnest(generate_series(1, 7)) as i) as t
+""")
