@@ -114,3 +114,22 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("default_time").alias("default_rate"),
         F.count("score").alias("scored_rows"), F.avg("score").alias("mean_pd"))
+
+
+def score_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model: repeats, rescored keys, NULL, NaN and out-of-range scores, and orphan (id, time) pairs."""
+    raw = read_table(spark, data_dir, "model_scores")
+    s = F.col("score")
+    base = raw.groupBy("model").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("score_id").alias("__ids"),
+        F.count_if(s.isNull()).alias("null_scores"), F.count_if(F.isnan(s)).alias("nan_scores"),
+        F.count_if(s.isNotNull() & ~F.isnan(s) & ((s < 0) | (s > 1))).alias("out_of_range"))
+    rescored = raw.groupBy("model", "id", "time").agg(F.count_distinct("score_id").alias("__v")).groupBy("model").agg(
+        F.count_if(F.col("__v") > 1).alias("rescored_keys"))
+    keys = load_panel(spark, data_dir).select("id", "time")
+    orphans = raw.select("model", "id", "time").distinct().join(keys, ["id", "time"], "left_anti").groupBy("model").agg(
+        F.count(F.lit(1)).alias("orphans"))
+    out = base.join(rescored, "model", "left").join(orphans, "model", "left")
+    return out.select("model", "rows", (F.col("rows") - F.col("__ids")).alias("repeated_rows"),
+                      F.coalesce("rescored_keys", F.lit(0)).cast("long").alias("rescored_keys"), "null_scores", "nan_scores",
+                      "out_of_range", F.coalesce("orphans", F.lit(0)).cast("long").alias("orphans"))
