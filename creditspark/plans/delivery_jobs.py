@@ -10,6 +10,7 @@ failed merge never damages the table.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,30 +107,45 @@ def upsert_panel_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*PANEL_COLUMNS, "delivered_at", "source")
 
 
-def _done(path: str) -> bool:
-    return os.path.exists(os.path.join(path.replace("file:", ""), "_SUCCESS"))
+def _step(run: str, name: str, write) -> str:
+    """Run one step unless it finished before: each attempt writes its own folder, a marker names the finished one."""
+    local = run.replace("file:", "")
+    marker = os.path.join(local, name, "_DONE")
+    if os.path.exists(marker):
+        with open(marker) as fh:
+            return fh.read().strip()
+    path = f"{run}/{name}/attempt-{uuid.uuid4().hex[:8]}"
+    write(path)
+    os.makedirs(os.path.join(local, name), exist_ok=True)
+    with open(marker, "w") as fh:
+        fh.write(path)
+    return path
 
 
 def production_scoring_run(spark: SparkSession, data_dir: str, run_dir: str | None = None, model: str = "pd_logit_ref") -> DataFrame:
     """Parse and quarantine tapes, upsert the panel, derive PD features and write reference PDs by period.
 
     Each step writes its own folder under ``run_dir``; rerunning with the same
-    ``run_dir`` skips steps that already finished.
+    ``run_dir`` resumes after the last finished step.
     """
     run = run_dir or new_run_dir(spark, "production_scoring_run")
     lines = read_table(spark, data_dir, "panel_csv_lines")
-    if not _done(run + "/quarantine"):
-        quarantine(lines).write.mode("overwrite").parquet(run + "/quarantine")
+    _step(run, "quarantine", lambda p: quarantine(lines).write.mode("errorifexists").parquet(p))
     store = PanelStore(spark, run + "/current_panel")
     if len(store.versions()) < 2:
         upsert_deliveries(spark, data_dir, store)
     panel = store.latest()
-    if not _done(run + "/features"):
-        pd_feature_panel(panel.select(*PANEL_COLUMNS)).write.mode("overwrite").partitionBy("split").parquet(run + "/features")
-    feats = spark.read.parquet(run + "/features")
+
+    def features(p):
+        feats = pd_feature_panel(panel.select(*PANEL_COLUMNS)).repartitionByRange("split", "time", "id")
+        feats.write.mode("errorifexists").partitionBy("split").parquet(p)
+
+    feats = spark.read.parquet(_step(run, "features", features))
     link, terms = frozen_models(spark, data_dir)[model]
-    eta = frozen_eta(terms)
-    if not _done(run + "/scores"):
-        scored = feats.select("id", "time", "split", eta.alias("eta")).withColumn("pd", link_inverse(F.col("eta"), link))
-        scored.write.mode("overwrite").partitionBy("time").parquet(run + "/scores")
-    return spark.read.parquet(run + "/scores").select("id", F.col("time").cast("int"), "split", "eta", "pd")
+
+    def scores(p):
+        scored = feats.select("id", "time", "split", frozen_eta(terms).alias("eta")).withColumn("pd", link_inverse(F.col("eta"), link))
+        scored.repartitionByRange("time", "id").write.mode("errorifexists").partitionBy("time").parquet(p)
+
+    out = spark.read.parquet(_step(run, "scores", scores))
+    return out.select("id", F.col("time").cast("int"), "split", "eta", "pd")

@@ -46,7 +46,7 @@ def pd_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the PD feature panel and store it partitioned by split."""
     feats = load_feature_panel(spark, data_dir)
     path = new_run_dir(spark, "pd_feature_panel") + "/features"
-    feats.write.mode("errorifexists").partitionBy("split").parquet(path)
+    feats.repartitionByRange("split", "time", "id").write.mode("errorifexists").partitionBy("split").parquet(path)
     return spark.read.parquet(path).select(*feats.columns)
 
 

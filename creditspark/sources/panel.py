@@ -49,8 +49,13 @@ def panel_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_current_panel(panel: DataFrame, path: str) -> DataFrame:
-    """Store the current panel as a Parquet table partitioned by period; return the stored table."""
-    panel.write.mode("errorifexists").partitionBy("time").parquet(path)
+    """Store the current panel as a Parquet table partitioned by period; return the stored table.
+
+    A range repartition on ``(time, id)`` first gives each task one or two
+    period folders, so the table gets about one file per task instead of one
+    per task and period.
+    """
+    panel.repartitionByRange("time", "id").write.mode("errorifexists").partitionBy("time").parquet(path)
     return panel.sparkSession.read.parquet(path).select(*CURRENT_COLUMNS)
 
 
