@@ -60,7 +60,7 @@ def classify(lines: DataFrame) -> DataFrame:
     f = F.col("__fields")
     values, bad = _typed(f)
     wrong_count = F.size(f) != len(PANEL_FIELDS)
-    missing_key = values["id"].isNull() | values["time"].isNull()
+    missing_key = _token(f, 0).isNull() | _token(f, 1).isNull()
     reason = F.when(wrong_count, "field_count").when(missing_key, "missing_key").when(bad, "bad_number")
     day = F.to_date(F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$", 1), "yyyy-MM-dd")
     return tok.select("file_name", "line_no", "line", day.alias("delivered_on"), *[v.alias(k) for k, v in values.items()], reason.alias("reason"))
