@@ -16,10 +16,13 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,52 @@ from creditspark.functions.columns import inv_logit, normal_cdf, normal_pdf
 
 INTERCEPT = "intercept"
 
+# Per-partition numpy sums are shipped to workers by value (no package install needed there).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _sums_udf(features: list[str], groups: list[tuple[str, str, str]]):
+    p = len(features)
+
+    def run(batches):
+        acc = np.zeros(len(groups) * (1 + p + p * p))
+        for pdf in batches:
+            X = pdf[features].to_numpy(dtype=float)
+            off = 0
+            for w, sc, ll in groups:
+                wv = np.nan_to_num(pdf[w].to_numpy(dtype=float))
+                sv = np.nan_to_num(pdf[sc].to_numpy(dtype=float))
+                lv = np.nan_to_num(pdf[ll].to_numpy(dtype=float))
+                acc[off] += lv.sum()
+                acc[off + 1:off + 1 + p] += X.T @ sv
+                acc[off + 1 + p:off + 1 + p + p * p] += ((X * wv[:, None]).T @ X).ravel()
+                off += 1 + p + p * p
+        yield pd.DataFrame({"sums": [acc.tolist()]})
+
+    return run
+
+
+def partition_sums(df: DataFrame, features: list[str], groups: list[tuple[str, str, str]]) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """For each ``(w, s, l)`` group: ``sum l``, ``X's`` and ``X' diag(w) X`` over all rows.
+
+    Each task folds its rows into one array with NumPy and emits a single row,
+    so the driver adds up ``partitions x groups x p^2`` numbers whatever the
+    row count, and no generated aggregate grows with ``p^2``.
+    """
+    p = len(features)
+    rows = df.mapInPandas(_sums_udf(features, groups), "sums array<double>").collect()
+    total = np.zeros(len(groups) * (1 + p + p * p))
+    for r in rows:
+        total += np.asarray(r["sums"], dtype=float)
+    out, off = [], 0
+    for _ in groups:
+        ll = float(total[off])
+        g = total[off + 1:off + 1 + p].copy()
+        H = total[off + 1 + p:off + 1 + p + p * p].reshape(p, p).copy()
+        out.append((ll, g, H))
+        off += 1 + p + p * p
+    return out
+
 
 def softplus(x: Column) -> Column:
     return F.when(x > 0, x + F.log1p(F.exp(-x))).otherwise(F.log1p(F.exp(x)))
@@ -209,22 +258,10 @@ def fit_binary_many(
                 ll, sc, w = _row_terms(link, F.col("__y"), F.col(f"__e{k}"))
                 m = F.col(f"__m{k}")
                 terms += [F.when(m, ll).alias(f"__l{k}"), F.when(m, sc).alias(f"__s{k}"), F.when(m, w).alias(f"__w{k}")]
-            step2 = step1.select(*[c for c in step1.columns if not c.startswith("__e")], *terms)
-            aggs = []
-            for k in range(len(betas)):
-                aggs.append(F.sum(f"__l{k}").alias(f"ll{k}"))
-                aggs += [F.sum(F.col(f"__s{k}") * fcol(j)).alias(f"g{k}_{j}") for j in range(p)]
-                aggs += [F.sum(F.col(f"__w{k}") * fcol(a) * fcol(c)).alias(f"h{k}_{a}_{c}") for a in range(p) for c in range(a, p)]
-            r = step2.agg(*aggs).first()
-            out = []
-            for k in range(len(betas)):
-                g = np.array([r[f"g{k}_{j}"] or 0.0 for j in range(p)])
-                H = np.zeros((p, p))
-                for a in range(p):
-                    for c in range(a, p):
-                        H[a, c] = H[c, a] = r[f"h{k}_{a}_{c}"] or 0.0
-                out.append((r[f"ll{k}"] or 0.0, g, H))
-            return out
+            fnames = [f"__f{j}" for j in range(p)]
+            step2 = step1.select(*[fcol(j).alias(fnames[j]) for j in range(p)], *terms)
+            groups = [(f"__w{k}", f"__s{k}", f"__l{k}") for k in range(len(betas))]
+            return partition_sums(step2, fnames, groups)
 
         def objective(k: int, ll: float, b: np.ndarray) -> float:
             s = specs[k]
@@ -383,16 +420,12 @@ def gram(df: DataFrame, y: str, features: dict[str, Column], mask: Column | None
                     (mask if mask is not None else F.lit(True)).alias("__m"))
     sel = sel.dropna().where(F.col("__m"))
     p = len(names)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("__y").alias("sy"), F.sum(F.col("__y") * F.col("__y")).alias("syy")]
-    aggs += [F.sum(F.col(f"__f{i}") * F.col("__y")).alias(f"xy{i}") for i in range(p)]
-    aggs += [F.sum(F.col(f"__f{i}") * F.col(f"__f{j}")).alias(f"xx{i}_{j}") for i in range(p) for j in range(i, p)]
-    r = sel.agg(*aggs).first()
-    G = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            G[i, j] = G[j, i] = r[f"xx{i}_{j}"] or 0.0
-    xy = np.array([r[f"xy{i}"] or 0.0 for i in range(p)])
-    return G, xy, float(r["sy"] or 0.0), float(r["syy"] or 0.0), int(r["n"])
+    fnames = [f"__f{i}" for i in range(p)]
+    sums = sel.select(*fnames, "__y", F.lit(1.0).alias("__one"), (F.col("__y") * F.col("__y")).alias("__yy"))
+    # X'X with unit weights, X'y as the score column, and y'y in the scalar slot.
+    (syy, xy, G), = partition_sums(sums, fnames, [("__one", "__y", "__yy")])
+    agg = sel.agg(F.count(F.lit(1)).alias("n"), F.sum("__y").alias("sy")).first()
+    return G, xy, float(agg["sy"] or 0.0), float(syy), int(agg["n"])
 
 
 def fit_ols(df: DataFrame, y: str, xs: Sequence[str], intercept: bool = True, mask: Column | None = None,
@@ -410,12 +443,9 @@ def fit_ols(df: DataFrame, y: str, xs: Sequence[str], intercept: bool = True, ma
     G, xy, sy, syy, n = gram(df, y, feats, mask)
     b = np.linalg.lstsq(G, xy, rcond=None)[0]
     names = list(feats)
-    pred = linear_predictor(names, b, {k: v for k, v in feats.items() if k != INTERCEPT})
-    sel = df.select(F.col(y).cast("double").alias("__y"), pred.alias("__p"), *[v.cast("double").alias(f"__f{i}") for i, v in enumerate(feats.values())],
-                    (mask if mask is not None else F.lit(True)).alias("__m")).dropna().where(F.col("__m"))
-    r = sel.agg(F.sum((F.col("__y") - F.col("__p")) ** 2).alias("sse"), F.var_pop("__y").alias("vy"), F.count(F.lit(1)).alias("n")).first()
-    sse = float(r["sse"] or 0.0)
-    sst = float((r["vy"] or 0.0) * n)
+    # Residual and total sums of squares from the same pass: y'y - 2 b'X'y + b'X'X b, and y'y - (sum y)^2 / n.
+    sse = max(float(syy - 2.0 * b @ xy + b @ G @ b), 0.0)
+    sst = max(float(syy - sy * sy / n), 0.0) if n else 0.0
     p = len(names)
     dof = n - p
     se: list[float | None] = [None] * p
