@@ -28,8 +28,9 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn("__one", F.lit(0)).join(F.broadcast(one_row.withColumn("__one", F.lit(0))), "__one").drop("__one")
 
 
-def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_panel(read_table(spark, data_dir, "loan_quarters"))
+def load_panel(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The current panel; pass ``columns`` to read and carry only those (plus key and ordering columns)."""
+    return current_panel(read_table(spark, data_dir, "loan_quarters"), columns)
 
 
 def load_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,16 +61,16 @@ def panel_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.frequency(load_panel(spark, data_dir), "status_time")
+    return explore.frequency(load_panel(spark, data_dir, ["status_time"]), "status_time")
 
 
 def status_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = load_panel(spark, data_dir).where(F.col("state_orig_time").isNotNull())
+    panel = load_panel(spark, data_dir, ["state_orig_time", "status_time"]).where(F.col("state_orig_time").isNotNull())
     return explore.crosstab_status(panel, "state_orig_time")
 
 
 def status_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.group_means(load_panel(spark, data_dir), "status_time", GROUP_MEAN_COLUMNS)
+    return explore.group_means(load_panel(spark, data_dir, ["status_time"] + GROUP_MEAN_COLUMNS), "status_time", GROUP_MEAN_COLUMNS)
 
 
 def _quantile_table(panel: DataFrame, exact: bool) -> DataFrame:
@@ -82,15 +83,15 @@ def _quantile_table(panel: DataFrame, exact: bool) -> DataFrame:
 
 
 def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _quantile_table(load_panel(spark, data_dir), exact=True)
+    return _quantile_table(load_panel(spark, data_dir, QUANTILE_COLUMNS), exact=True)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _quantile_table(load_panel(spark, data_dir), exact=False)
+    return _quantile_table(load_panel(spark, data_dir, QUANTILE_COLUMNS), exact=False)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.correlation_matrix(load_panel(spark, data_dir), CORRELATION_COLUMNS)
+    return explore.correlation_matrix(load_panel(spark, data_dir, CORRELATION_COLUMNS), CORRELATION_COLUMNS)
 
 
 def ltv_band(column: str = "LTV_time", edges: Sequence[float] = LTV_EDGES):
@@ -101,7 +102,7 @@ def ltv_band(column: str = "LTV_time", edges: Sequence[float] = LTV_EDGES):
 
 
 def ltv_band_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = load_panel(spark, data_dir).where(F.col("default_time").isNotNull())
+    panel = load_panel(spark, data_dir, ["default_time", "LTV_time"]).where(F.col("default_time").isNotNull())
     return panel.groupBy(ltv_band().alias("ltv_band")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("LTV_time").alias("mean_ltv"), F.avg("default_time").alias("default_rate")
     )

@@ -95,7 +95,7 @@ def fico_class(column: str = "FICO_orig_time"):
 
 def grade_portfolio_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade-level PDs per portfolio and their AUC, computed from (portfolio, grade) counts."""
-    panel = load_panel(spark, data_dir).where(F.col("default_time").isin(0, 1))
+    panel = load_panel(spark, data_dir, ["default_time", "investor_orig_time", "FICO_orig_time"]).where(F.col("default_time").isin(0, 1))
     cells = panel.groupBy(F.col("investor_orig_time").alias("portfolio"), fico_class().alias("grade")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("default_time").cast("double").alias("defaults"))
     cells = cells.withColumn("pd", F.col("defaults") / F.col("rows"))
@@ -126,7 +126,7 @@ def score_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(s.isNotNull() & ~F.isnan(s) & ((s < 0) | (s > 1))).alias("out_of_range"))
     rescored = raw.groupBy("model", "id", "time").agg(F.count_distinct("score_id").alias("__v")).groupBy("model").agg(
         F.count_if(F.col("__v") > 1).alias("rescored_keys"))
-    keys = load_panel(spark, data_dir).select("id", "time")
+    keys = load_panel(spark, data_dir, []).select("id", "time")
     orphans = raw.select("model", "id", "time").distinct().join(keys, ["id", "time"], "left_anti").groupBy("model").agg(
         F.count(F.lit(1)).alias("orphans"))
     out = base.join(rescored, "model", "left").join(orphans, "model", "left")

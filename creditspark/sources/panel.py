@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditspark.sources.tables import PANEL_COLUMNS, clean_state, nan_to_null, read_table
+from creditspark.sources.tables import DOUBLE_COLUMNS, PANEL_COLUMNS, clean_state, nan_to_null, read_table
 
 CURRENT_COLUMNS = PANEL_COLUMNS + ["delivered_at", "record_no"]
 
@@ -33,14 +33,21 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str], columns: li
     return out.select(*[F.col(k) for k in keys], *[F.col(f"__latest.{c}").alias(c) for c in order + rest])
 
 
-def current_panel(loan_quarters: DataFrame) -> DataFrame:
+def current_panel(loan_quarters: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Resolve redeliveries and restatements; clean NaN and state codes.
 
-    No row is dropped for nulls and no value is clipped.
+    No row is dropped for nulls and no value is clipped. With ``columns`` only
+    those (plus the key and ordering columns) are carried, so the Parquet scan
+    reads just them: records sharing ``(delivered_at, record_no)`` are copies,
+    so the picked values do not depend on the other columns.
     """
-    picked = latest_per_key(loan_quarters, ["id", "time"], ["delivered_at", "record_no"], CURRENT_COLUMNS)
-    cleaned = nan_to_null(picked).withColumn("state_orig_time", clean_state(F.col("state_orig_time")))
-    return cleaned.select(*CURRENT_COLUMNS)
+    wanted = CURRENT_COLUMNS if columns is None else [c for c in CURRENT_COLUMNS if c in set(columns) | {"id", "time", "delivered_at", "record_no"}]
+    picked = latest_per_key(loan_quarters.select(*wanted), ["id", "time"], ["delivered_at", "record_no"], wanted)
+    doubles = [c for c in DOUBLE_COLUMNS if c in wanted]
+    cleaned = nan_to_null(picked, doubles)
+    if "state_orig_time" in wanted:
+        cleaned = cleaned.withColumn("state_orig_time", clean_state(F.col("state_orig_time")))
+    return cleaned.select(*wanted)
 
 
 def panel_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,12 +41,12 @@ def lgd_validation_rows(scores: DataFrame, panel: DataFrame, prefix: str = "lgd_
 
 
 def load_pd_validation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = current_panel(read_table(spark, data_dir, "loan_quarters"))
+    panel = current_panel(read_table(spark, data_dir, "loan_quarters"), ["default_time"])
     return pd_validation_rows(scores_current(spark, data_dir), panel)
 
 
 def load_lgd_validation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = current_panel(read_table(spark, data_dir, "loan_quarters"))
+    panel = current_panel(read_table(spark, data_dir, "loan_quarters"), ["lgd_time"])
     return lgd_validation_rows(scores_current(spark, data_dir), panel)
 
 
