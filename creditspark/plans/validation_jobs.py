@@ -1,4 +1,4 @@
-"""Validation jobs for deployed PD and LGD models, judged on current scores and realised outcomes."""
+"""Validation jobs for deployed PD and LGD models, measured on current scores and realised outcomes."""
 
 from __future__ import annotations
 

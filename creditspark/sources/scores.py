@@ -1,4 +1,4 @@
-"""Model outputs: current scores and the validation rows they are judged on."""
+"""Model outputs: current scores and the validation rows they are measured on."""
 
 from __future__ import annotations
 
