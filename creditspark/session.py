@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
-
-log = logging.getLogger(__name__)
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "creditspark") -> SparkSession:
-    """A local session configured the way the library expects (UTC, AQE, no UI)."""
+    """A local session configured the way the library expects (UTC, AQE, no UI, a fresh checkpoint folder)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -26,6 +22,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="creditspark-"))
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -33,36 +30,26 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for tables, models and stream checkpoints.
+    """The shared folder for stored tables, models and stream checkpoints: ``spark.checkpoint.dir``.
 
-    On a cluster this is ``spark.checkpoint.dir`` (a folder every executor can
-    reach). Only when the session has none, as in local runs, a fresh local
-    folder is created and registered as the session's checkpoint folder.
+    Every executor must reach this folder, so there is no machine-local fallback.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="creditspark-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder for one run of ``job`` under the work root."""
-    path = f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a fresh, unique folder for one run of ``job``; Spark creates it on the first write."""
+    return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and return a reader of it.
 
-    Used between iterative steps so that a lost executor recomputes from the
-    checkpoint instead of replaying the whole plan.
+    Cuts the lineage between steps: a lost executor rereads the table instead of replaying the plan.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
