@@ -69,7 +69,15 @@ def map_texts(
         for part in slices(batches, text):
             made = compute(part)
             arrays = [part.column(part.schema.get_field_index(n)) for n in names]
-            arrays += [pa.array(made[f.name], arrow.field(f.name).type, from_pandas=True) for f in new]
+            arrays += [v if isinstance(v := made[f.name], pa.Array) else pa.array(v, arrow.field(f.name).type, from_pandas=True) for f in new]
             yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, arrow, strict=True)], schema=arrow)
 
     return sent.mapInArrow(run, schema)
+
+
+def gather(flat: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Concatenate the runs numbered ``wanted`` of ``flat``, which holds runs of ``sizes`` one after another."""
+    size = sizes[wanted]
+    ends = np.cumsum(size)
+    starts = (np.cumsum(sizes) - sizes)[wanted]
+    return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - size), size)]
