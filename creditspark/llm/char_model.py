@@ -14,20 +14,20 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 CHARACTERS = 150_000  # assigned code points that share the mass of unseen characters
 
 
-def _windows(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def character_positions(words: list[str], gap: str = GAP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Code points of the padded words, positions of the characters to predict, and the word of each position."""
-    chars = np.frombuffer((GAP + GAP.join(words) + GAP).encode("utf-32-le", "surrogatepass"), np.uint32)
+    chars = np.frombuffer((gap + gap.join(words) + gap).encode("utf-32-le", "surrogatepass"), np.uint32)
     inside = chars != 32
     predicted = np.flatnonzero(inside | np.concatenate([[False], inside[:-1]]))
     ends = np.cumsum(~inside[predicted])
     return chars, predicted, ends - ~inside[predicted]
 
 
-def _hashes(chars: np.ndarray) -> list[np.ndarray]:
-    """For n from 1 to ORDER: the hash of the n characters that end at each position."""
+def gram_hashes(chars: np.ndarray, order: int = ORDER) -> list[np.ndarray]:
+    """For n from 1 to ``order``: the hash of the n characters that end at each position."""
     value = chars.astype(np.uint64) + np.uint64(1)
     out = [value * BASE]
-    for n in range(1, ORDER):
+    for n in range(1, order):
         earlier = np.concatenate([np.ones(n, np.uint64), value[:-n]])[: len(value)]
         out.append((out[-1] + earlier) * BASE)
     return out
@@ -37,8 +37,8 @@ def count_grams(words: list[str], counts: np.ndarray) -> tuple[list[str], np.nda
     """Distinct ORDER-grams of the words, with their weighted counts."""
     if not words:
         return [], np.array([], np.int64)
-    chars, at, word = _windows(words)
-    _, first, which = np.unique(_hashes(chars)[-1][at], return_index=True, return_inverse=True)
+    chars, at, word = character_positions(words)
+    _, first, which = np.unique(gram_hashes(chars)[-1][at], return_index=True, return_inverse=True)
     total = np.bincount(which, counts[word]).astype(np.int64)
     grams = np.lib.stride_tricks.sliding_window_view(chars, ORDER)[at[first] - ORDER + 1]
     text = np.ascontiguousarray(grams).tobytes().decode("utf-32-le", "surrogatepass")
@@ -54,7 +54,7 @@ class CharModel:
         tables = []
         count = np.asarray(counts, float)
         for n in range(ORDER, 0, -1):
-            key = _hashes(chars.reshape(-1))[n - 1].reshape(-1, ORDER)[:, -1]
+            key = gram_hashes(chars.reshape(-1))[n - 1].reshape(-1, ORDER)[:, -1]
             if n < ORDER:  # lower orders count how many characters precede an n-gram; word starts keep their counts
                 key, first, which = np.unique(key, return_index=True, return_inverse=True)
                 start = chars[first, ORDER - n] == 32
@@ -71,7 +71,7 @@ class CharModel:
         discounts = [max(0.1, min(c, c - (c + 1) * share * seen[c] / seen[c - 1])) if seen[c - 1] else 0.5 * c for c in (1, 2, 3)]
         off = np.minimum(np.select([count <= 1, count <= 2], discounts[:2], discounts[2]), count)
         if n > 1:
-            context = _hashes(chars.reshape(-1))[n - 2].reshape(-1, ORDER)[:, -2]
+            context = gram_hashes(chars.reshape(-1))[n - 2].reshape(-1, ORDER)[:, -2]
         else:
             context = np.zeros(len(key), np.uint64)
         contexts, which = np.unique(context, return_inverse=True)
@@ -79,7 +79,7 @@ class CharModel:
         gamma = left / total
         if n > 1:
             keys, probabilities = lower
-            shorter = _hashes(chars.reshape(-1))[n - 2].reshape(-1, ORDER)[:, -1]
+            shorter = gram_hashes(chars.reshape(-1))[n - 2].reshape(-1, ORDER)[:, -1]
             below = probabilities[np.searchsorted(keys, shorter)]
             weights = np.zeros(len(self.keys[-1]), np.float32)
             place = np.searchsorted(self.keys[-1], contexts)
@@ -98,8 +98,8 @@ class CharModel:
         """The natural log probability of each word with its end."""
         if not words:
             return np.array([])
-        chars, at, word = _windows(words)
-        hashes = _hashes(chars)
+        chars, at, word = character_positions(words)
+        hashes = gram_hashes(chars)
         value, open_ = np.zeros(len(at)), np.arange(len(at))
         for n in range(ORDER, 0, -1):
             keys = self.keys[n - 1]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditspark.llm.char_model import ORDER, _hashes, _windows
+from creditspark.llm.char_model import ORDER, character_positions, gram_hashes
 from creditspark.llm.words import fold, map_texts, slices, word_codes
 from creditspark.session import stored
 from creditspark.sources.tables import read_table
@@ -43,8 +43,8 @@ class LanguageModel:
         left = np.flatnonzero(at < 0)
         if not len(left):
             return out
-        chars, position, word = _windows([words[i] for i in left])
-        hashes = _hashes(chars)
+        chars, position, word = character_positions([words[i] for i in left])
+        hashes = gram_hashes(chars)
         for length in range(ORDER, 0, -1):
             keys, scores = self.grams[length - 1]
             if not len(keys) or not len(position):
@@ -87,8 +87,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
             times, words = batch.column(2).to_numpy(), batch.column(1).to_pylist()
             for name in set(langs):
                 rows = np.flatnonzero(langs == name)
-                chars, position, word = _windows([words[i] for i in rows])
-                for length, hashed in enumerate(_hashes(chars), 1):
+                chars, position, word = character_positions([words[i] for i in rows])
+                for length, hashed in enumerate(gram_hashes(chars), 1):
                     keys, which = np.unique(hashed[position], return_inverse=True)
                     for key, n in zip(keys.view(np.int64).tolist(), np.bincount(which, times[rows][word]).tolist(), strict=True):
                         total[name, length, key] = total.get((name, length, key), 0) + int(n)
