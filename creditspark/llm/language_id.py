@@ -107,7 +107,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text")).dropna()
     words = stored(rows.mapInArrow(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")), "language_words")
     grams = stored(words.mapInArrow(count_grams, "lang string, length int, gram long, n long").groupBy("lang", "length", "gram").agg(F.sum("n").alias("n")), "language_grams")
-    known, parts = shares(words, ["lang"]).toPandas(), shares(grams, ["lang", "length"]).toPandas()
+    known, parts = shares(words, ["lang"]).toArrow().to_pandas(), shares(grams, ["lang", "length"]).toArrow().to_pandas()
     languages = sorted(known["lang"].unique())
     listed, word_scores = _table(known, languages, "word")
     tables = []
