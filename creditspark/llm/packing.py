@@ -47,12 +47,14 @@ class ByteBpe:
         self.cache: dict[str, list[int]] = {}
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        if len(self.cache) + len(words) > CACHED_WORDS:
-            self.cache.clear()
-        for w in words:
-            if w not in self.cache:
-                self.cache[w] = self.words.encode_ordinary(w)
-        return [self.cache[w] for w in words]
+        out = []
+        for word in words:
+            if (tokens := self.cache.get(word)) is None:
+                tokens = self.words.encode_ordinary(word)
+                if len(self.cache) < CACHED_WORDS:
+                    self.cache[word] = tokens
+            out.append(tokens)
+        return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and how many each text has.

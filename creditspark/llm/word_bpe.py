@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from creditspark.llm.words import gather, map_texts, word_codes
 from creditspark.sources.tables import read_table
 
 END = "\u0100"  # follows the last byte of a word, where the vocabulary writes </w>
-CACHED_WORDS = 250_000
+CACHED_WORDS = 400_000
 # White space as Unicode lists it, since other definitions add the separators 1C to 1F.
 SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
@@ -58,8 +59,13 @@ class WordBpe:
         self.ids = {plain(t): i for t, i in spec["model"]["vocab"].items() if t not in special}
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self.ranks = {(plain(a), plain(b)): i for i, (a, b) in enumerate(merges)}
-        self.longest = max(map(len, self.ids))
+        self.longest: dict[str, int] = {}  # of the tokens that begin with these three characters
+        for token in self.ids:
+            self.longest[token[:3]] = max(self.longest.get(token[:3], 0), len(token))
         self.parts = {i: t for t, i in self.ids.items()}
+        # Merging in rank order, in native code: a zero byte stands for END, and joins the last byte before any merge.
+        ranks = {t.replace(END, "\0").encode("latin-1"): i for t, i in self.ids.items()}
+        self.merger = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self.good_pairs: dict[int, bool] = {}
         self.cache: dict[str, list[int]] = {}
 
@@ -89,7 +95,7 @@ class WordBpe:
         """Greedy longest match; empty if it leaves a rest that is no token."""
         out, at, end, ids = [], 0, len(word), self.ids
         while at < end:
-            for stop in range(min(end, at + self.longest), at, -1):
+            for stop in range(min(end, at + self.longest.get(word[at : at + 3], 2)), at, -1):
                 if (token := ids.get(word[at:stop])) is not None:
                     out.append(token)
                     at = stop
@@ -111,7 +117,12 @@ class WordBpe:
         failed = sizes == 0
         failed[owner[1:][inner][~fits[which]]] = True
         for i in np.flatnonzero(failed):
-            proposed[i] = self.exact(words[i])
+            word = words[i]
+            if "\0" in word:
+                proposed[i] = self.exact(word)
+            else:
+                inner = word[:-1] if word.isascii() else word[:-1].encode("latin-1").decode()
+                proposed[i] = self.merger.encode_ordinary(inner + "\0")
         return proposed
 
     def fits(self, pair: int) -> bool:
@@ -119,33 +130,38 @@ class WordBpe:
         if (known := self.good_pairs.get(pair)) is None:
             a, b = pair >> 32, pair & 0xFFFFFFFF
             known = self.exact(self.parts[a] + self.parts[b]) == [a, b]
-            if len(self.good_pairs) >= 4 * CACHED_WORDS:
-                self.good_pairs.clear()
-            self.good_pairs[pair] = known
+            if len(self.good_pairs) < CACHED_WORDS:
+                self.good_pairs[pair] = known
         return known
 
     def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
         """Tokens of stretches of text without white space."""
-        if len(self.cache) + len(chunks) > CACHED_WORDS:
-            self.cache.clear()
-        new = [c for c in chunks if c not in self.cache]
-        pieces: list[list[str | int]] = []
-        for chunk in new:
-            parts = self.special_split.split(chunk) if self.special_split and "<" in chunk else [chunk]
-            found: list[str | int] = []
-            for part in parts:
-                if part in self.special:
-                    found.append(self.special[part])
-                    continue
-                if not part.isascii():  # lower case by character, so a final capital sigma is no exception
-                    part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-                found += [w if w.isascii() else w.encode().decode("latin-1") for w in WORDS.findall(part.lower())]
-            pieces.append(found)
+        out = [self.cache.get(c) for c in chunks]
+        new = [i for i, tokens in enumerate(out) if tokens is None]
+        pieces = [self.split(chunks[i]) for i in new]
         words = [*{w: None for found in pieces for w in found if isinstance(w, str)}]
         tokens = dict(zip(words, self.encode_words([w + END for w in words]), strict=True))
-        for chunk, found in zip(new, pieces, strict=True):
-            self.cache[chunk] = tokens[found[0]] if len(found) == 1 and isinstance(found[0], str) else [t for w in found for t in (tokens[w] if isinstance(w, str) else [w])]
-        return [self.cache[c] for c in chunks]
+        for i, found in zip(new, pieces, strict=True):
+            one = len(found) == 1 and isinstance(found[0], str)
+            out[i] = tokens[found[0]] if one else [t for w in found for t in (tokens[w] if isinstance(w, str) else [w])]
+            if len(self.cache) < CACHED_WORDS:
+                self.cache[chunks[i]] = out[i]
+        return out
+
+    def split(self, chunk: str) -> list[str | int]:
+        """The words of a chunk in lower case, as bytes, and the ids of special tokens between them."""
+        if chunk.isascii() and chunk.isalpha():
+            return [chunk.lower()]
+        found: list[str | int] = []
+        for part in self.special_split.split(chunk) if self.special_split and "<" in chunk else [chunk]:
+            if part in self.special:
+                found.append(self.special[part])
+                continue
+            if not part.isascii():  # lower case by character, so a final capital sigma is no exception
+                part = unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3")
+            part = part.lower()
+            found += [w if w.isascii() else w.encode().decode("latin-1") for w in ([part] if part.isalpha() else WORDS.findall(part))]
+        return found
 
 
 @functools.lru_cache(maxsize=1)
