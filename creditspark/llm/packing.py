@@ -30,7 +30,7 @@ from creditspark.sources.tables import read_table
 
 SEQUENCE = 1024
 SEPARATOR = 2
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 

@@ -25,7 +25,7 @@ from creditspark.llm.words import gather, map_texts, word_codes
 from creditspark.sources.tables import read_table
 
 END = "\u0100"  # follows the last byte of a word, where the vocabulary writes </w>
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 # White space as Unicode lists it, since other definitions add the separators 1C to 1F.
 SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
