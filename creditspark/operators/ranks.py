@@ -22,9 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_LEVELS = 8  # 2**8 = 256 range buckets per group
-# Groups with at most this many distinct values take the single-window (or exact percentile) path:
-# one task then holds at most this many rows of the distinct-value table.
-SMALL_GROUP_LIMIT = 200_000
 _ONE = "__one"
 _K = "__k"
 
@@ -56,28 +53,16 @@ def running_totals(
     weights: Sequence[str],
     levels: int = DEFAULT_LEVELS,
     accuracy: int = 10000,
-    small_group_limit: int = SMALL_GROUP_LIMIT,
 ) -> DataFrame:
     """Per ``keys`` and distinct ``value``: summed weights and inclusive running sums.
 
     Returns columns ``keys, value, w, cum_w, total_w`` for each weight ``w``
     (``cum_w`` sums ``w`` over all values <= this one), plus ``bucket`` and,
     when ``keys`` is empty, none of the helper key. ``value`` must be non-null.
-
-    A cheap sketch (``approx_count_distinct``) checks the group sizes first:
-    when every group has at most ``small_group_limit`` distinct values a plain
-    window per group suffices; otherwise the bucketed path runs.
     """
     weights = list(weights)
     src, gkeys = _with_key(df, keys)
     distinct = src.groupBy(*gkeys, value).agg(*[F.sum(w).alias(w) for w in weights])
-    if small_group_limit and max_distinct(src, gkeys, value) <= small_group_limit:
-        wv = Window.partitionBy(*gkeys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        wall = Window.partitionBy(*gkeys)
-        out = distinct.select(*gkeys, value, F.lit(0).alias("bucket"), *weights,
-                              *[F.sum(w).over(wv).alias(f"cum_{w}") for w in weights],
-                              *[F.sum(w).over(wall).alias(f"total_{w}") for w in weights])
-        return out if keys else out.drop(_K)
     n_edges = (1 << levels) - 1
     probs = [j / (n_edges + 1) for j in range(1, n_edges + 1)]
     edges = distinct.groupBy(*gkeys).agg(F.percentile_approx(value, probs, accuracy).alias("__edges"))
@@ -103,23 +88,14 @@ def running_totals(
     return out if keys else out.drop(_K)
 
 
-def max_distinct(df: DataFrame, keys: Sequence[str], value: str) -> int:
-    """Largest approximate number of distinct values of ``value`` in any group (HyperLogLog, 5% error)."""
-    agg = F.approx_count_distinct(value, 0.05).alias("__d")
-    per = df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
-    r = per.agg(F.max("__d")).first()[0]
-    return int(r or 0)
-
-
-def value_at_ranks(df: DataFrame, keys: Sequence[str], value: str, targets: DataFrame, rank: str, levels: int = DEFAULT_LEVELS,
-                   small_group_limit: int = SMALL_GROUP_LIMIT) -> DataFrame:
+def value_at_ranks(df: DataFrame, keys: Sequence[str], value: str, targets: DataFrame, rank: str, levels: int = DEFAULT_LEVELS) -> DataFrame:
     """Look up the value at 0-based ``rank`` (ascending, ties repeated) for each target row.
 
     ``targets`` holds ``keys`` and the integer column ``rank``; the result adds
     ``value`` to every target row whose rank exists.
     """
     src = df.select(*keys, value).where(F.col(value).isNotNull()).withColumn(_ONE, F.lit(1))
-    rt = running_totals(src, keys, value, [_ONE], levels, small_group_limit=small_group_limit)
+    rt = running_totals(src, keys, value, [_ONE], levels)
     src_keys = list(keys) if keys else []
     # Bucket ranges are small (groups x buckets): find each target's bucket there first.
     buckets = rt.groupBy(*src_keys, "bucket").agg(
@@ -142,26 +118,14 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     levels: int = DEFAULT_LEVELS,
-    small_group_limit: int = SMALL_GROUP_LIMIT,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     For ``n`` non-null values sorted ascending, quantile ``q`` is the value at
     0-based position ``q (n - 1)``, interpolated between its two neighbours.
     Returns ``keys, prob, n, quantile`` for every group with ``n > 0``.
-
-    Groups with few distinct values (checked with a sketch) use Spark's exact
-    ``percentile`` over value counts; larger ones use bucketed ranks, which
-    never hold a whole group in one task.
     """
     clean = df.select(*keys, value).where(F.col(value).isNotNull())
-    if small_group_limit and max_distinct(clean, list(keys), value) <= small_group_limit:
-        counts_ = clean.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__f"))
-        aggs = [F.percentile(F.col(value), [float(p) for p in probs], F.col("__f")).alias("__q"), F.sum("__f").alias("n")]
-        res = counts_.groupBy(*keys).agg(*aggs) if keys else counts_.agg(*aggs)
-        probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-        return res.select(*keys, "n", F.posexplode("__q").alias("__i", "quantile")).select(
-            *keys, F.element_at(probs_arr, F.col("__i") + 1).alias("prob"), F.col("n").cast("long").alias("n"), "quantile")
     counts = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")) if keys else clean.agg(F.count(F.lit(1)).alias("n"))
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
     pos = F.col("prob") * (F.col("n") - 1)
@@ -173,7 +137,7 @@ def exact_quantiles(
     )
     lo = targets.select(*keys, "prob", F.col("__lo").alias("__r")).withColumn("__side", F.lit(0))
     hi = targets.select(*keys, "prob", F.col("__hi").alias("__r")).withColumn("__side", F.lit(1))
-    looked = value_at_ranks(clean, keys, value, lo.unionByName(hi), "__r", levels, small_group_limit=0)
+    looked = value_at_ranks(clean, keys, value, lo.unionByName(hi), "__r", levels)
     pairs = looked.groupBy(*keys, "prob").agg(
         F.max(F.when(F.col("__side") == 0, F.col(value))).alias("__vlo"),
         F.max(F.when(F.col("__side") == 1, F.col(value))).alias("__vhi"),
@@ -184,7 +148,7 @@ def exact_quantiles(
     return res.select(*keys, "prob", "n", q.alias("quantile"))
 
 
-def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], rel_error: float = 0.001) -> DataFrame:
+def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], rel_error: float = 0.0001) -> DataFrame:
     """Approximate quantiles (Greenwald-Khanna sketch), rank error about ``rel_error * n``.
 
     Each returned value is an actual data value; the sketch merges map-side.

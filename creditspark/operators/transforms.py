@@ -103,7 +103,7 @@ def winsorize(df: DataFrame, column: str, lo: float = 0.01, hi: float = 0.99, ou
     limits = quantile_row(df, column, [lo, hi], ["__lo", "__hi"])
     x = F.col(column)
     capped = F.when(x.isNull(), x).when(x <= F.col("__lo"), F.col("__lo")).when(x >= F.col("__hi"), F.col("__hi")).otherwise(x)
-    trimmed = (x < F.col("__lo")) | (x > F.col("__hi"))
+    trimmed = F.coalesce((x < F.col("__lo")) | (x > F.col("__hi")), F.lit(False))
     return attach(df, limits).withColumn(out or f"{column}_w", capped).withColumn("trimmed", trimmed).drop("__lo", "__hi")
 
 

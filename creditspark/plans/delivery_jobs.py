@@ -77,7 +77,7 @@ def table_candidates(panel: DataFrame) -> DataFrame:
 
 
 def csv_candidates(parsed: DataFrame) -> DataFrame:
-    at = F.to_timestamp(F.col("delivered_on"))
+    at = F.to_timestamp(F.concat(F.col("delivered_on").cast("string"), F.lit(" 00:00:00 UTC")), "yyyy-MM-dd HH:mm:ss z")
     return parsed.select(*PANEL_COLUMNS, at.alias("delivered_at"), F.lit("csv").alias("source"),
                          F.col("file_name").alias("__file_name"), F.col("line_no").alias("__line_no"))
 

@@ -78,39 +78,26 @@ def loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.select(F.explode(F.array(*entries)).alias("e"), "n").select("e.beta", "e.mse", "e.cross_entropy", "n")
 
 
-def gradient_descent_trace(spark: SparkSession, data_dir: str, steps: int = 200, lr: float = 0.1, local_limit: int = 200_000) -> DataFrame:
+def gradient_descent_trace(spark: SparkSession, data_dir: str, steps: int = 200, lr: float = 0.1) -> DataFrame:
     """Full-batch gradient descent on ``(1, x)`` with the loss after every step.
 
-    Rows are first collapsed to distinct ``(x, y)`` with counts; when that
-    table is within ``local_limit`` rows (checked by a count) the steps run on
-    the collapsed table in the driver, otherwise each step is one aggregate
-    pass over the persisted collapsed table.
+    Rows are first collapsed to distinct ``(x, y)`` with counts; each step is one aggregate pass over that
+    persisted table.
     """
     rows = _train(pd_fit_rows(spark, data_dir)).select(F.col("z_FICO_orig_time").alias("x"), F.col("default_time").cast("double").alias("y"))
     collapsed = rows.groupBy("x", "y").agg(F.count(F.lit(1)).cast("double").alias("w")).persist()
     try:
-        size = collapsed.count()
         trace = []
         b0 = b1 = 0.0
-        if size <= local_limit:
-            arr = np.array(collapsed.select("x", "y", "w").collect(), dtype=float).reshape(-1, 3)
-            xv, yv, wv = arr[:, 0], arr[:, 1], arr[:, 2]
-            n = wv.sum()
-
-            def stats(c0, c1):
-                eta = c0 + c1 * xv
-                p = 1.0 / (1.0 + np.exp(-eta))
-                pc = np.clip(p, 1e-15, 1 - 1e-15)
-                loss = float(np.sum(wv * np.where(yv == 1, -np.log(pc), -np.log1p(-pc))) / n)
-                return float(np.sum(wv * (p - yv)) / n), float(np.sum(wv * xv * (p - yv)) / n), loss
-        else:
-            def stats(c0, c1):
-                eta = F.lit(c0) + F.lit(c1) * F.col("x")
-                p = inv_logit(eta)
-                r = collapsed.agg((F.sum(F.col("w") * (p - F.col("y"))) / F.sum("w")).alias("g0"),
-                                  (F.sum(F.col("w") * F.col("x") * (p - F.col("y"))) / F.sum("w")).alias("g1"),
-                                  (F.sum(F.col("w") * cross_entropy(clip_prob(p), F.col("y"))) / F.sum("w")).alias("loss")).first()
-                return r.g0, r.g1, r.loss
+
+        def stats(c0, c1):
+            eta = F.lit(c0) + F.lit(c1) * F.col("x")
+            p = inv_logit(eta)
+            r = collapsed.agg((F.sum(F.col("w") * (p - F.col("y"))) / F.sum("w")).alias("g0"),
+                              (F.sum(F.col("w") * F.col("x") * (p - F.col("y"))) / F.sum("w")).alias("g1"),
+                              (F.sum(F.col("w") * cross_entropy(clip_prob(p), F.col("y"))) / F.sum("w")).alias("loss")).first()
+            return r.g0, r.g1, r.loss
+
         g0, g1, loss = stats(b0, b1)
         trace.append((0, b0, b1, loss))
         for step in range(1, steps + 1):

@@ -21,7 +21,7 @@ NULL_TOKENS = ["", "na", "nan"]  # compared after trimming and lower-casing
 
 
 def _token(arr: Column, i: int) -> Column:
-    raw = F.trim(F.element_at(arr, i + 1))
+    raw = F.regexp_replace(F.element_at(arr, i + 1), r"^\s+|\s+$", "")
     return F.when(F.lower(raw).isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(raw)
 
 

@@ -19,11 +19,10 @@ def values(spark):
     return spark.createDataFrame(rows, "g string, v double"), {"a": a, "b": b}
 
 
-@pytest.mark.parametrize("limit", [0, 10**6])
-def test_exact_quantiles_both_paths(values, limit):
+def test_exact_quantiles(values):
     df, raw = values
     probs = [0.0, 0.01, 0.25, 0.5, 0.9, 1.0]
-    got = {(r.g, r.prob): (r.n, r.quantile) for r in exact_quantiles(df, ["g"], "v", probs, levels=4, small_group_limit=limit).collect()}
+    got = {(r.g, r.prob): (r.n, r.quantile) for r in exact_quantiles(df, ["g"], "v", probs, levels=4).collect()}
     for g, arr in raw.items():
         for p in probs:
             n, q = got[(g, p)]
@@ -32,10 +31,9 @@ def test_exact_quantiles_both_paths(values, limit):
     assert not any(k[0] == "c" for k in got)
 
 
-@pytest.mark.parametrize("limit", [0, 10**6])
-def test_running_totals_both_paths(values, limit):
+def test_running_totals(values):
     df, raw = values
-    rt = running_totals(df.where(F.col("v").isNotNull()).withColumn("w", F.lit(1)), ["g"], "v", ["w"], levels=3, small_group_limit=limit)
+    rt = running_totals(df.where(F.col("v").isNotNull()).withColumn("w", F.lit(1)), ["g"], "v", ["w"], levels=3)
     for r in rt.where(F.col("g") == "a").collect()[:200]:
         assert r.cum_w == int((raw["a"] <= r.v).sum())
         assert r.total_w == len(raw["a"])
