@@ -20,6 +20,9 @@ from creditspark.llm.words import map_texts
 from creditspark.session import stored
 from creditspark.sources.tables import read_table
 
+# Size of the filter that picks the texts to compare: 8 MB.
+FILTER_BITS = 1 << 26
+
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """For every node of ``links``: the smallest node it can reach, as (node, root). Roots themselves are left out.
@@ -56,9 +59,8 @@ def sign(docs: DataFrame, words: int, doc_id: str = "doc_id", text: str = "text"
     return map_texts(rows, "n_shingles long, digest binary, bands array<long>", compute, ["doc_id"])
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
+def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough. ``texts`` has ``doc_id`` and ``text``, never null."""
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.join(pairs.select(F.col("b").alias("doc_id")).distinct(), "doc_id").select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
@@ -77,6 +79,21 @@ def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def mostly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and a few others whose hash falls on the same bit.
+
+    The bits take 8 MB whatever the size of ``ids``, so they can be sent to every task. A join on the result moves few
+    texts that it does not need. With billions of ids most bits are set, and the join does all of the work.
+    """
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    group, bit = F.bitmap_bucket_number(spot), F.bitmap_bit_position(spot)
+    placed = ids.select(group.alias("bit_group"), bit.alias("bit")).repartition("bit_group")
+    bits = placed.groupBy("bit_group").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    found = docs.withColumns({"bit_group": group, "bit": bit}).join(F.broadcast(bits), "bit_group")
+    return found.where(F.call_function("getbit", byte, (F.col("bit") % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``n_shingles``, ``component_id`` (the smallest id it is linked with, over any number of links)
     and ``kept``, true for that smallest one. ``docs`` has the columns ``doc_id`` and ``text``."""
@@ -91,8 +108,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     centres = buckets.join(typical, "a").groupBy("band").agg(F.max(F.struct("met", (-F.col("a")).alias("a"))).alias("top"))
     buckets = stored(buckets.join(centres.select("band", (-F.col("top.a")).alias("b")), "band").select("band", "a", "b"), "bucket_centres")
 
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
+    texts = stored(mostly_among(texts, buckets.select(F.col("a").alias("doc_id"))), "bucket_texts")
     tried = stored(buckets.where("a <> b").select("a", "b").distinct(), "candidate_pairs")
-    links = stored(confirm(tried, docs, words, percent), "confirmed_pairs")
+    links = stored(confirm(tried, texts, words, percent), "confirmed_pairs")
     groups, turn = connected_components(links), 0
     while True:
         turn += 1
@@ -103,7 +122,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         again = grouped.join(apart, "band").where("group_a <> c.group_a").select(F.greatest("a", "c.a").alias("a"), F.least("a", "c.a").alias("b")).distinct()
         both = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
         again = stored(again.join(both, ["a", "b"], "left_anti"), "candidate_pairs")
-        found = stored(confirm(again, docs, words, percent), "confirmed_pairs")
+        found = stored(confirm(again, texts, words, percent), "confirmed_pairs")
         if found.isEmpty():
             break
         tried, links = tried.unionByName(again), links.unionByName(found)
