@@ -108,9 +108,11 @@ def summary(
     by = _keys(by)
     rows = df.select(*by, F.col(fit).alias("fit"), F.col(outcome).cast("double").alias("outcome"))
     if continuous:
-        w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-        mean_y = F.avg("outcome").over(w)
-        rows = rows.withColumn("outcome_d", F.when(F.col("outcome") >= mean_y, 1.0).otherwise(0.0))
+        # One mean per group, joined back: a window would put all rows of a group in one task.
+        keyed = rows.withColumn("__group", F.struct(F.lit(0).alias("all"), *by))
+        means = keyed.groupBy("__group").agg(F.avg("outcome").alias("__mean")).withColumnRenamed("__group", "__of")
+        keyed = keyed.join(means, F.col("__group").eqNullSafe(F.col("__of")))
+        rows = keyed.select(*by, "fit", "outcome", F.when(F.col("outcome") >= F.col("__mean"), 1.0).otherwise(0.0).alias("outcome_d"))
     else:
         rows = rows.withColumn("outcome_d", F.col("outcome"))
     m = _moments(rows, by, "fit", "outcome", "outcome_d")

@@ -9,7 +9,6 @@ failed merge never damages the table.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +18,12 @@ from creditspark.operators.features import pd_feature_panel
 from creditspark.plans.model_jobs import frozen_eta, frozen_models
 from creditspark.plans.panel_reports import load_panel
 from creditspark.session import new_run_dir
+from creditspark.sources import files
 from creditspark.sources.loan_tape import parse_lines, quarantine
 from creditspark.sources.panel import latest_per_key
 from creditspark.sources.tables import PANEL_COLUMNS, read_table
 from creditspark.operators.glm import link_inverse
 
-SOURCE_RANK = {"table": 0, "csv": 1}
 STORE_COLUMNS = PANEL_COLUMNS + ["delivered_at", "source", "__file_name", "__line_no"]
 
 
@@ -45,28 +44,25 @@ def quarantine_panel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class PanelStore:
-    """Versioned Parquet table of the current panel under one folder."""
+    """Versioned Parquet table of the current panel under one folder.
+
+    Each write has a folder of its own, so one that was interrupted is ignored and does not block the next.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _local(self) -> str:
-        return self.root.replace("file:", "")
-
-    def versions(self) -> list[int]:
-        base = self._local()
-        if not os.path.isdir(base):
-            return []
-        return sorted(int(d[2:]) for d in os.listdir(base)
-                      if d.startswith("v=") and os.path.exists(os.path.join(base, d, "_SUCCESS")))
+    def versions(self) -> list[str]:
+        """Folders of the finished versions, oldest first."""
+        found = (f"{self.root}/{d}" for d in files.names(self.spark, self.root) if d.startswith("v="))
+        return [path for path in found if files.exists(self.spark, f"{path}/_SUCCESS")]
 
     def latest(self) -> DataFrame | None:
         v = self.versions()
-        return self.spark.read.parquet(f"{self.root}/v={v[-1]:05d}") if v else None
+        return self.spark.read.parquet(v[-1]) if v else None
 
     def write(self, df: DataFrame) -> DataFrame:
-        v = (self.versions() or [-1])[-1] + 1
-        path = f"{self.root}/v={v:05d}"
+        path = f"{self.root}/v={len(self.versions()):05d}-{uuid.uuid4().hex[:8]}"
         df.select(*STORE_COLUMNS).write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -107,18 +103,13 @@ def upsert_panel_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*PANEL_COLUMNS, "delivered_at", "source")
 
 
-def _step(run: str, name: str, write) -> str:
-    """Run one step unless it finished before: each attempt writes its own folder, a marker names the finished one."""
-    local = run.replace("file:", "")
-    marker = os.path.join(local, name, "_DONE")
-    if os.path.exists(marker):
-        with open(marker) as fh:
-            return fh.read().strip()
+def _step(spark: SparkSession, run: str, name: str, write) -> str:
+    """Run one step unless it finished before: each attempt writes its own folder."""
+    for attempt in files.names(spark, f"{run}/{name}"):
+        if files.exists(spark, f"{run}/{name}/{attempt}/_SUCCESS"):
+            return f"{run}/{name}/{attempt}"
     path = f"{run}/{name}/attempt-{uuid.uuid4().hex[:8]}"
     write(path)
-    os.makedirs(os.path.join(local, name), exist_ok=True)
-    with open(marker, "w") as fh:
-        fh.write(path)
     return path
 
 
@@ -130,7 +121,7 @@ def production_scoring_run(spark: SparkSession, data_dir: str, run_dir: str | No
     """
     run = run_dir or new_run_dir(spark, "production_scoring_run")
     lines = read_table(spark, data_dir, "panel_csv_lines")
-    _step(run, "quarantine", lambda p: quarantine(lines).write.mode("errorifexists").parquet(p))
+    _step(spark, run, "quarantine", lambda p: quarantine(lines).write.mode("errorifexists").parquet(p))
     store = PanelStore(spark, run + "/current_panel")
     if len(store.versions()) < 2:
         upsert_deliveries(spark, data_dir, store)
@@ -140,12 +131,12 @@ def production_scoring_run(spark: SparkSession, data_dir: str, run_dir: str | No
         feats = pd_feature_panel(panel.select(*PANEL_COLUMNS)).repartitionByRange("split", "time", "id")
         feats.write.mode("errorifexists").partitionBy("split").parquet(p)
 
-    feats = spark.read.parquet(_step(run, "features", features))
+    feats = spark.read.parquet(_step(spark, run, "features", features))
     link, terms = frozen_models(spark, data_dir)[model]
 
     def scores(p):
         scored = feats.select("id", "time", "split", frozen_eta(terms).alias("eta")).withColumn("pd", link_inverse(F.col("eta"), link))
         scored.repartitionByRange("time", "id").write.mode("errorifexists").partitionBy("time").parquet(p)
 
-    out = spark.read.parquet(_step(run, "scores", scores))
+    out = spark.read.parquet(_step(spark, run, "scores", scores))
     return out.select("id", F.col("time").cast("int"), "split", "eta", "pd")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 
 import numpy as np
 import pandas as pd
@@ -30,16 +31,53 @@ def test_ten_rows_nine_merges_monotone():
     X = rng.normal(size=(10, 2))
     ids = np.arange(100, 110)
     for method in U.LINKAGE_METHODS:
-        hist, states = U.agglomerate(ids, X, method)
+        hist, merges = U.agglomerate(ids, X, method)
         assert len(hist) == 9
         hs = [h for _, h, _ in hist]
         assert all(b >= a - 1e-12 for a, b in zip(hs, hs[1:]))
         assert hist[-1][2] == 10
-        assert len(states[6]) == 3
+        assert set(U.cut(10, merges, 3)) == {0, 1, 2}
     single = [h for _, h, _ in U.agglomerate(ids, X, "single")[0]]
     assert np.allclose(single, _brute_single(X))
 
 
+def _plain_merges(ids, X, method, n_clusters):
+    """Compare all pairs of clusters at each step; heights, and the clusters that are left in the end."""
+    D = np.sqrt(((X[:, None] - X[None]) ** 2).sum(-1))
+    pick = {"single": np.min, "complete": np.max, "average": np.mean}[method]
+    groups, heights, left = [[i] for i in np.argsort(ids)], [], None
+    while len(groups) > 1:
+        if len(groups) == n_clusters:
+            left = {frozenset(ids[g].tolist()) for g in groups}
+        pairs = itertools.combinations(range(len(groups)), 2)
+        d, i, j = min((round(float(pick(D[np.ix_(groups[i], groups[j])])), 9), i, j) for i, j in pairs)
+        heights.append(d)
+        groups[i] = groups[i] + groups.pop(j)
+    return heights, left
+
+
+@pytest.mark.parametrize("method", U.LINKAGE_METHODS)
+def test_merges_equal_a_search_of_all_pairs(method):
+    rng = np.random.default_rng(8)
+    for n in (5, 12, 25):
+        for X in (rng.normal(size=(n, 2)), rng.integers(0, 4, size=(n, 1)).astype(float)):  # the second has many ties
+            if method == "average" and X.shape[1] == 1:
+                continue  # means of tied distances differ in their last digits
+            ids = rng.permutation(n) + 50
+            hist, merges = U.agglomerate(ids, X, method)
+            heights, left = _plain_merges(ids, X, method, 3)
+            assert np.allclose([h for _, h, _ in hist], heights)
+            labels = U.cut(n, merges, 3)
+            assert {frozenset(np.sort(ids)[labels == k].tolist()) for k in range(3)} == left
+
+
+def test_a_segment_of_2000_rows_takes_seconds():
+    X = np.random.default_rng(3).normal(size=(2000, 2))
+    began = time.perf_counter()
+    history, _ = U.agglomerate(np.arange(2000), X, "average")
+    assert len(history) == 1999 and time.perf_counter() - began < 30
+
+
 def test_linkage_groups_cut_into_three():
     rng = np.random.default_rng(1)
     pdf = pd.DataFrame({"id": np.arange(8), "state_orig_time": "CA", "orig_time": 3,
