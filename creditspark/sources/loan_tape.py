@@ -27,7 +27,7 @@ def _token(arr: Column, i: int) -> Column:
 
 def _state(tok: Column) -> Column:
     s = F.upper(F.trim(F.regexp_replace(tok, r'^"(.*)"$', "$1")))
-    return F.when((s == "") | F.lower(s).isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(s)
+    return F.when(s != "", s)  # a quoted "NA" is a code, not a missing value
 
 
 def tokenised(lines: DataFrame) -> DataFrame:

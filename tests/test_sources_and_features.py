@@ -69,3 +69,12 @@ def test_resolution_bias_brute_force(spark):
     assert got[5] == (None, pytest.approx(m(min(61 - 50, 20))), True)
     assert got[6] == (None, pytest.approx(m(min(61 - 10, 20))), True)
     assert got[1] == (2, 0.2, False) and got[3] == (1, None, False)
+
+
+def test_only_an_empty_state_code_is_missing(spark):
+    from pyspark.sql import functions as F
+
+    from creditspark.sources.loan_tape import _state
+
+    codes = spark.createDataFrame([('"NA"',), ('" ca "',), ('""',), (None,)], "code string")
+    assert [r[0] for r in codes.select(_state(F.col("code"))).collect()] == ["NA", "CA", None, None]
