@@ -177,6 +177,20 @@ def test_suffix_tree_base_scores_and_recall(docs, empty):
     assert suffix_tree.score_texts(empty, F.lit(True)).isEmpty()
 
 
+def test_suffix_tree_uses_the_words_before(spark):
+    """Made-up sentences in which each word tells the next; the new texts repeat no line, only the order of words."""
+    rng = random.Random(4)
+    pairs = [("red", "apple"), ("blue", "sky"), ("green", "leaf"), ("old", "oak"), ("new", "moon"), ("cold", "rain")]
+    texts = [" ".join(w for p in rng.choices(pairs, k=8) for w in p) for _ in range(200)]
+    ordered = " ".join(w for p in pairs for w in p)
+    mixed = " ".join([a for a, _ in pairs] + [b for _, b in pairs])
+    rows = spark.createDataFrame([*enumerate(texts), (200, ordered), (201, mixed)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in suffix_tree.score_texts(rows, F.col("doc_id") < 200).collect()}
+    assert got[200]["base_score"] == pytest.approx(got[201]["base_score"])
+    assert got[200]["score"] > got[201]["score"] + 4
+    assert got[200]["score"] > got[200]["base_score"] + 4
+
+
 def test_suffix_tree_spelling_is_a_distribution(spark):
     made = ["".join(w) for n in range(1, 11) for w in itertools.product("ab", repeat=n)]
     tree = suffix_tree.learn_tree(spark.createDataFrame([(w,) for w in made[:500]], "word string"))
