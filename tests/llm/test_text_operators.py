@@ -226,6 +226,16 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert got == {1: "first", 2: "second", 3: "A & B\none two three\nfour", 4: "", 5: ""}
 
 
+def test_copies_of_an_unmarked_page_keep_their_text(spark):
+    """Pages written for this test; two differ only in the query string of their URL, and one row is repeated."""
+    plain = "<div>Our site</div><p>{}</p><div>All rights</div>"
+    pages = [(1, "http://a/x", "first"), (2, "http://a/x?utm_source=mail", "first"), (2, "http://a/x?utm_source=mail", "first"), (3, "http://a/y", "second"), (4, "http://b/z", "only"), (5, "http://b/z?p=1", "only")]
+    rows = spark.createDataFrame([(i, u, plain.format(t)) for i, u, t in pages], "page_id long, url string, html string").coalesce(1)
+    got = sorted((r["page_id"], r["text"]) for r in main_text.extract_main_text(rows).collect())
+    whole = "Our site\nonly\nAll rights"
+    assert got == [(1, "first"), (2, "first"), (2, "first"), (3, "second"), (4, whole), (5, whole)]
+
+
 def test_vector_search_against_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(600, 8))
