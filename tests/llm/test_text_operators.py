@@ -226,6 +226,21 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert got == {1: "first", 2: "second", 3: "A & B\none two three\nfour", 4: "", 5: ""}
 
 
+def test_shared_lines_are_a_longest_common_subsequence(monkeypatch):
+    assert main_text.shared_lines([*"ABCpq"], [*"pqArBsC"]) == {0, 1, 2}  # the longest block, p q, is not part of it
+    rng = random.Random(6)
+    for most in (main_text.MOST_BITS, 8):
+        monkeypatch.setattr(main_text, "MOST_BITS", most)
+        for _ in range(300):
+            a, b = (rng.choices("abcde", k=rng.randrange(12)) for _ in range(2))
+            best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+            for i, j in itertools.product(range(len(a)), range(len(b))):
+                best[i + 1][j + 1] = best[i][j] + 1 if a[i] == b[j] else max(best[i][j + 1], best[i + 1][j])
+            found = sorted(main_text.shared_lines(a, b))
+            rest = iter(b)
+            assert len(found) == best[-1][-1] and all(a[i] in rest for i in found)
+
+
 def test_copies_of_an_unmarked_page_keep_their_text(spark):
     """Pages written for this test; two differ only in the query string of their URL, and one row is repeated."""
     plain = "<div>Our site</div><p>{}</p><div>All rights</div>"
