@@ -12,6 +12,7 @@ dropped where it touches one. Null and empty texts hold nothing.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -88,7 +89,7 @@ rated 0/00 by 000,000 readers
 numbers 0 00 000 0000 00000 in a row
 the sum of 00000000 and 000000000
 """.strip().split("\n")
-COPIES = 5  # of each sentence, with other digits
+COPIES = 12  # of each sentence, with other digits
 
 TAGS = ["", *(f"{part}{kind}" for kind in KINDS for part in ("first ", "next "))]
 BLOCKED = -1e4
@@ -221,17 +222,18 @@ def read_labelled(sentence: str) -> tuple[str, list[tuple[str, int, int]]]:
     return text, spans
 
 
-def train(labelled: list[tuple[str, list[tuple[str, int, int]]]], ridge: float = 0.02, steps: int = 150) -> Field:
+def train(labelled: list[tuple[str, list[tuple[str, int, int]]]], ridge: float = 0.02, steps: int = 300) -> Field:
     """Fit the field to labelled texts by gradient ascent on the penalised log likelihood."""
-    chains, gold = [], []
+    seen: Counter = Counter()  # chains that look alike are fitted as one
     for text, spans in labelled:
         for run in runs(text):
             tags = []
             for a, b in run:
                 inside = next(((k, s) for k, s, e in spans if s < b and a < e), None)
                 tags.append(TAGS.index(f"{'next' if inside[1] < a and tags and tags[-1] else 'first'} {inside[0]}") if inside else 0)
-            chains.append(word_features([text[a:b] for a, b in run]))
-            gold.append(tags)
+            seen[tuple(map(tuple, word_features([text[a:b] for a, b in run]))), tuple(tags)] += 1
+    chains, gold = zip(*seen, strict=True)
+    times = np.array([*seen.values()], float)[:, None, None]
     names = {f: i for i, f in enumerate(dict.fromkeys(f for c in chains for w in c for f in w))}
     size = np.array([len(c) for c in chains])
     width = size.max()
@@ -242,7 +244,7 @@ def train(labelled: list[tuple[str, list[tuple[str, int, int]]]], ridge: float =
         for k, found in enumerate(chain):
             active[i, k, [names[f] for f in found]] = 1
         truth[i, np.arange(len(tags)), tags] = 1
-        np.add.at(pairs, (tags[:-1], tags[1:]), 1)
+        np.add.at(pairs, (tags[:-1], tags[1:]), times[i, 0, 0])
     active = active.reshape(-1, len(names))
     emit, move = np.zeros((len(names), len(TAGS))), np.zeros_like(pairs)
     inside = np.arange(width) < size[:, None]
@@ -263,8 +265,8 @@ def train(labelled: list[tuple[str, list[tuple[str, int, int]]]], ridge: float =
         whole = total(ahead[:, -1], 1)
         likely = np.exp(ahead + behind - whole[:, None, None]) * inside[:, :, None]
         joint = ahead[:, :-1, :, None] + way + (score + behind)[:, 1:, None] - whole[:, None, None, None]
-        slope_emit = active.T @ (truth - likely).reshape(len(active), -1) - ridge * emit
-        slope_move = pairs - (np.exp(joint) * inside[:, 1:, None, None]).sum(axis=(0, 1)) - ridge * move
+        slope_emit = active.T @ (times * (truth - likely)).reshape(len(active), -1) - ridge * emit
+        slope_move = pairs - (np.exp(joint) * (times * inside[:, 1:, None])[..., None]).sum(axis=(0, 1)) - ridge * move
         for at, (weights, slope) in enumerate(((emit, slope_emit), (move, slope_move))):
             moments[at] = 0.9 * moments[at] + 0.1 * slope
             moments[at + 2] = 0.99 * moments[at + 2] + 0.01 * slope**2
@@ -334,5 +336,6 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many well-formed finds of each kind a document holds, and where all finds lie."""
     found = find_personal_data(read_table(spark, data_dir, "documents"), keep=["doc_id"])
     sure = F.filter("found", lambda s: s["by_pattern"])
-    counts = [F.size(F.filter(sure, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform(sure, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(written(sure), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
