@@ -25,7 +25,8 @@ from creditspark.llm.words import gather, map_texts, word_codes
 from creditspark.sources.tables import read_table
 
 END = "\u0100"  # follows the last byte of a word, where the vocabulary writes </w>
-CACHED_WORDS = 300_000
+CACHE_BYTES = 32 << 20  # of words with their tokens, for each Python worker
+CACHED_PAIRS = 100_000
 # White space as Unicode lists it, since other definitions add the separators 1C to 1F.
 SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
@@ -38,8 +39,18 @@ def byte_characters() -> dict[str, str]:
     return {chr(b): chr(b) for b in plain} | {chr(256 + i): chr(b) for i, b in enumerate(rest)}
 
 
+def token_strings(vocabulary: str) -> list[str]:
+    """The text of each token by its id, as the vocabulary writes it."""
+    spec = json.loads(vocabulary)
+    written = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    strings = [""] * (max(written.values()) + 1)
+    for token, i in written.items():
+        strings[i] = token
+    return strings
+
+
 class WordBpe:
-    """Encoder for one vocabulary file; keeps the tokens of words it has met, up to a fixed number."""
+    """Encoder for one vocabulary file; keeps the tokens of words it has met while they fit in CACHE_BYTES."""
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
@@ -52,10 +63,7 @@ class WordBpe:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = special
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        written = spec["model"]["vocab"] | special
-        self.strings = [""] * (max(written.values()) + 1)
-        for token, i in written.items():
-            self.strings[i] = token
+        self.strings = token_strings(vocabulary)
         self.ids = {plain(t): i for t, i in spec["model"]["vocab"].items() if t not in special}
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self.ranks = {(plain(a), plain(b)): i for i, (a, b) in enumerate(merges)}
@@ -68,6 +76,7 @@ class WordBpe:
         self.merger = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self.good_pairs: dict[int, bool] = {}
         self.cache: dict[str, list[int]] = {}
+        self.room = CACHE_BYTES
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Apply the merges in order of rank until none fits."""
@@ -130,7 +139,7 @@ class WordBpe:
         if (known := self.good_pairs.get(pair)) is None:
             a, b = pair >> 32, pair & 0xFFFFFFFF
             known = self.exact(self.parts[a] + self.parts[b]) == [a, b]
-            if len(self.good_pairs) < CACHED_WORDS:
+            if len(self.good_pairs) < CACHED_PAIRS:
                 self.good_pairs[pair] = known
         return known
 
@@ -144,8 +153,10 @@ class WordBpe:
         for i, found in zip(new, pieces, strict=True):
             one = len(found) == 1 and isinstance(found[0], str)
             out[i] = tokens[found[0]] if one else [t for w in found for t in (tokens[w] if isinstance(w, str) else [w])]
-            if len(self.cache) < CACHED_WORDS:
+            size = 300 + 4 * len(chunks[i]) + 40 * len(out[i])  # no less than the objects take
+            if size < self.room:
                 self.cache[chunks[i]] = out[i]
+                self.room -= size
         return out
 
     def split(self, chunk: str) -> list[str | int]:
@@ -170,30 +181,40 @@ def encoder(vocabulary: str) -> WordBpe:
     return WordBpe(vocabulary)
 
 
-def encode(docs: DataFrame, vocabulary: str, keep: list[str] | None = None, text: str = "text") -> DataFrame:
-    """Add ``ids``, the tokens of each whole text; ``vocabulary`` is the content of the tokenizer's JSON file."""
+def join_tokens(ids: pa.ListArray, strings: pa.Array) -> pa.Array:
+    """The tokens' strings joined by blanks, since the vocabulary names no decoder."""
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, strings.take(ids.values)), " ")
+
+
+def encode(docs: DataFrame, vocabulary: str, keep: list[str] | None = None, text: str = "text", decoded: bool = False) -> DataFrame:
+    """Add ``ids``, the tokens of each whole text; ``vocabulary`` is the content of the tokenizer's JSON file.
+
+    With ``decoded``, the text that the tokens stand for is added in the same pass.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def compute(part):
         texts = part.column(part.schema.get_field_index(text))
         doc, code, chunks = word_codes(texts)
-        tokens = encoder(shared.value).encode_chunks(chunks.to_pylist())
+        bpe = encoder(shared.value)
+        tokens = bpe.encode_chunks(chunks.to_pylist())
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
         flat = np.fromiter((t for p in tokens for t in p), np.int32, int(sizes.sum()))
         ends = np.cumsum(np.bincount(doc, sizes[code], len(texts)).astype(np.int64)) if len(code) else np.zeros(len(texts), np.int64)
-        return {"ids": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(gather(flat, sizes, code), pa.int32()))}
+        ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(gather(flat, sizes, code), pa.int32()))
+        return {"ids": ids} | ({"decoded": join_tokens(ids, pa.array(bpe.strings))} if decoded else {})
 
-    return map_texts(docs.withColumn(text, F.col(text).cast("string")), "ids array<int>", compute, keep, text)
+    columns = "ids array<int>" + ", decoded string" * decoded
+    return map_texts(docs.withColumn(text, F.col(text).cast("string")), columns, compute, keep, text)
 
 
 def decode(docs: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
-    """Add ``decoded``: the tokens' strings joined by blanks, since the vocabulary names no decoder."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    """Add ``decoded``: the text that the tokens of ``ids`` stand for."""
+    shared = docs.sparkSession.sparkContext.broadcast(token_strings(vocabulary))
 
     @F.arrow_udf("string")
     def joined(tokens: pa.Array) -> pa.Array:
-        strings = pa.array(encoder(shared.value).strings)
-        return pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, strings.take(tokens.values)), " ")
+        return join_tokens(tokens, pa.array(shared.value))
 
     return docs.withColumn("decoded", joined(ids))
 
@@ -201,7 +222,7 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of every document, with digests of its tokens and of the text decoded from them."""
     vocabulary = (Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text(encoding="utf-8")
-    coded = decode(encode(read_table(spark, data_dir, "documents"), vocabulary, ["doc_id"]), vocabulary)
+    coded = encode(read_table(spark, data_dir, "documents"), vocabulary, ["doc_id"], decoded=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
