@@ -7,11 +7,11 @@ no row has both text and language there is nothing to learn, and every text gets
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from creditspark.session import stored
 from creditspark.sources.tables import read_table
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # Words and n-grams enter the model from this share of their language on: at most 100,000 entries per language and length.
 LEAST_SHARE = 1e-5
 
@@ -80,6 +80,11 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
             which, word = np.divmod(pair, max(len(words), 1))
             yield pa.RecordBatch.from_arrays([langs.dictionary.take(which), words.take(word), pa.array(times)], ["lang", "word", "n"])
 
+    def rows_of(total):
+        names, lengths, keys = zip(*total, strict=True) if total else ((), (), ())
+        columns = zip((names, lengths, keys, [*total.values()]), (pa.string(), pa.int32(), pa.int64(), pa.int64()), strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["lang", "length", "gram", "n"])
+
     def count_grams(batches):
         total: dict[tuple[str, int, int], int] = {}
         for batch in batches:
@@ -92,13 +97,10 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
                     keys, which = np.unique(hashed[position], return_inverse=True)
                     for key, n in zip(keys.view(np.int64).tolist(), np.bincount(which, times[rows][word]).tolist(), strict=True):
                         total[name, length, key] = total.get((name, length, key), 0) + int(n)
-        names, lengths, keys = zip(*total, strict=True) if total else ((), (), ())
-        for at in range(0, len(names), 50_000):
-            part = slice(at, at + 50_000)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names[part], pa.string()), pa.array(lengths[part], pa.int32()), pa.array(keys[part], pa.int64()), pa.array([*total.values()][part], pa.int64())],
-                ["lang", "length", "gram", "n"],
-            )
+            if len(total) > 200_000:  # Spark adds up what a task emits more than once
+                yield rows_of(total)
+                total = {}
+        yield rows_of(total)
 
     def shares(counts: DataFrame, by: list[str]) -> DataFrame:
         whole = F.broadcast(counts.groupBy(*by).agg(F.sum("n").alias("whole")))

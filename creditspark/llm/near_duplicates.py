@@ -2,8 +2,12 @@
 
 Documents with equal sets form a class first, so copies cost nothing more. Signatures come from one permutation with
 densification; classes that share a band of their signature meet in a bucket. A bucket proposes a star: each member
-with the bucket's most typical document, the one that shares its other buckets with the most documents. Members that
-are not linked that way are tried again with centres of their own, until a round finds no new link.
+with the bucket's most typical document, the one that shares its other buckets with the most documents. That links
+most groups at the price of one pair for each member.
+
+Members of a bucket that are still in different groups are compared by small sketches, in tiles of bounded size. Every
+pair whose sketches are similar is confirmed in turn, the likeliest first, until none is left. A pair with a similarity
+of 0.8 falls below LEAST_ESTIMATE about once in a million times.
 Null texts and texts without words belong to no group. Rows that repeat a document's id stand for one document.
 """
 
@@ -15,13 +19,16 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditspark.llm.shingles import band_keys, shingle_sets, similarity_at_least
+from creditspark.llm.shingles import BINS, band_keys, shingle_sets, similarity_at_least, sketch, sketch_similarity
 from creditspark.llm.words import map_texts
 from creditspark.session import stored
 from creditspark.sources.tables import read_table
 
 # Size of the filter that picks the texts to compare: 8 MB.
 FILTER_BITS = 1 << 26
+# Sketches less alike than this are not compared further. 160 bins estimate 0.8 with a standard error of 0.03.
+LEAST_ESTIMATE = 0.65
+TILE = 1000
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -45,18 +52,19 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
 
 def sign(docs: DataFrame, words: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: the size of its shingle set, a digest of it, and the keys of its signature's bands."""
+    """Per document: the size of its shingle set, a digest and a sketch of it, and the keys of its signature's bands."""
 
     def compute(part):
-        sizes, digests, keys = [], [], []
+        sizes, digests, keys, sketches = [], [], [], []
         for found in shingle_sets(part.column(part.schema.get_field_index("text")), words):
             sizes.append(len(found))
             digests.append(xxhash.xxh3_128_digest(found.tobytes()))
             keys.append(band_keys(found) if len(found) else np.zeros(0, np.int64))
-        return {"n_shingles": np.array(sizes, np.int64), "digest": digests, "bands": keys}
+            sketches.append(sketch(found) if len(found) else None)
+        return {"n_shingles": np.array(sizes, np.int64), "digest": digests, "bands": keys, "sketch": sketches}
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return map_texts(rows, "n_shingles long, digest binary, bands array<long>", compute, ["doc_id"])
+    return map_texts(rows, "n_shingles long, digest binary, bands array<long>, sketch binary", compute, ["doc_id"])
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -94,6 +102,51 @@ def mostly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return found.where(F.call_function("getbit", byte, (F.col("bit") % 8).cast("int")) == 1).select(*docs.columns)
 
 
+def likely_pairs(buckets: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
+    """Pairs (a, b) of bucket members in different groups whose sketches are similar, and whether ``more`` are left.
+
+    ``buckets`` has band, a and group. A member is paired with the ``width`` likeliest members of each other group.
+    A crowded bucket is cut into parts of about TILE members, and every two parts meet in a tile of their own.
+    """
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    open_ = buckets.join(sizes.where("low <> high").select("band", F.ceil(F.col("n") / TILE).cast("int").alias("parts")), "band")
+    part = F.pmod(F.xxhash64("a"), F.col("parts")).cast("int")
+    placed = open_.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).join(sketches, "a")
+    tile = [F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
+    tiles = placed.groupBy("band", *tile).agg(F.collect_list(F.struct("a", "group", "part", "sketch")).alias("members"))
+
+    def compare(batches):
+        for batch in batches:
+            lists = batch.column(0)
+            ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            ids, groups, parts, found = lists.flatten().flatten()
+            group, part = groups.dictionary_encode().indices.to_numpy(), parts.to_numpy()
+            values = np.frombuffer(b"".join(found.to_pylist()), np.uint8).reshape(-1, BINS)
+            rows, partners, more = [], [], False
+            for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+                apart = part[start:end].min() != part[start:end].max()  # two parts: only pairs between them
+                for at in range(start, end, 64):
+                    stop = min(at + 64, end)
+                    alike = sketch_similarity(values[at:stop], values[start:end])
+                    alike[group[at:stop, None] == group[None, start:end]] = 0
+                    if apart:
+                        alike[part[at:stop, None] == part[None, start:end]] = 0
+                    a, b = np.nonzero(alike >= LEAST_ESTIMATE)
+                    order = np.lexsort((-alike[a, b], group[start + b], a))
+                    a, b = a[order], b[order]
+                    first = np.flatnonzero(np.concatenate([[True], (np.diff(a) != 0) | (np.diff(group[start + b]) != 0)])[: len(a)])
+                    rank = np.arange(len(a)) - np.repeat(first, np.diff(np.append(first, len(a))))
+                    more |= bool((rank >= width).any())
+                    rows.append(at + a[rank < width])
+                    partners.append(start + b[rank < width])
+            rows, partners = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (rows, partners))
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), ids.take(pa.array(partners)), pa.array(np.full(len(rows), more))], ["a", "b", "more"])
+
+    kind = buckets.schema["a"].dataType.simpleString()
+    pairs = tiles.select("members").mapInArrow(compare, f"a {kind}, b {kind}, more boolean")
+    return pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.max("more").alias("more"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``n_shingles``, ``component_id`` (the smallest id it is linked with, over any number of links)
     and ``kept``, true for that smallest one. ``docs`` has the columns ``doc_id`` and ``text``."""
@@ -112,21 +165,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     texts = stored(mostly_among(texts, buckets.select(F.col("a").alias("doc_id"))), "bucket_texts")
     tried = stored(buckets.where("a <> b").select("a", "b").distinct(), "candidate_pairs")
     links = stored(confirm(tried, texts, words, percent), "confirmed_pairs")
-    groups, turn = connected_components(links), 0
+    groups, width = connected_components(links), 4
+    sketches = signed.select(F.col("doc_id").alias("a"), "sketch").dropDuplicates(["a"])
     while True:
-        turn += 1
-        root = groups.select(F.col("node").alias("a"), F.col("root").alias("group_a"))
-        grouped = buckets.join(root, "a", "left").join(root.toDF("b", "group_b"), "b", "left")
-        grouped = grouped.select("band", "a", F.coalesce("group_a", "a").alias("group_a"), F.coalesce("group_b", "b").alias("group_b"))
-        apart = grouped.where("group_a <> group_b").groupBy("band").agg(F.min(F.struct(F.xxhash64("a", "band", F.lit(turn)).alias("h"), "a", "group_a")).alias("c"))
-        again = grouped.join(apart, "band").where("group_a <> c.group_a").select(F.greatest("a", "c.a").alias("a"), F.least("a", "c.a").alias("b")).distinct()
+        root = groups.select(F.col("node").alias("a"), F.col("root").alias("group"))
+        grouped = buckets.select("band", "a").join(root, "a", "left").withColumn("group", F.coalesce("group", "a"))
+        likely = stored(likely_pairs(grouped, sketches, width), "likely_pairs")
         both = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        again = stored(again.join(both, ["a", "b"], "left_anti"), "candidate_pairs")
+        again = stored(likely.select("a", "b").join(both, ["a", "b"], "left_anti"), "candidate_pairs")
         found = stored(confirm(again, texts, words, percent), "confirmed_pairs")
-        if found.isEmpty():
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            groups = connected_components(links)
+        if likely.where("more").isEmpty():
             break
-        tried, links = tried.unionByName(again), links.unionByName(found)
-        groups = connected_components(links)
+        tried, width = tried.unionByName(again), 8 * width
     grouped = members.join(groups.select(F.col("node").alias("class"), "root"), "class", "left")
     component = F.coalesce("root", "class", "doc_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))

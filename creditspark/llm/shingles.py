@@ -69,6 +69,25 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
     return _scatter(key).view(np.int64)
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """One byte for each bin: of its smallest hash, or 0 for an empty bin."""
+    first = np.searchsorted(hashes, EDGES)
+    full = first < np.append(first[1:], len(hashes))
+    value = _scatter(hashes[np.minimum(first, len(hashes) - 1)] * MIX) % np.uint64(255) + np.uint64(1)
+    return np.where(full, value, 0).astype(np.uint8).tobytes()
+
+
+def sketch_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated similarity of every sketch in ``a`` with every one in ``b``: equal bins among those that either fills.
+
+    A set with fewer hashes than bins has nearly every hash in a bin of its own, so small sets are compared almost exactly.
+    """
+    full_a, full_b = (a > 0).astype(np.float32), (b > 0).astype(np.float32)
+    either = full_a.sum(axis=1)[:, None] + full_b.sum(axis=1)[None] - full_a @ full_b.T
+    equal = np.count_nonzero(a[:, None] == b[None], axis=2)
+    return (equal - BINS + either) / np.maximum(either, 1)
+
+
 def similarity_at_least(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sets share at least ``percent`` of a hundred of their union."""
     if not len(a) or not len(b) or 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):

@@ -267,3 +267,30 @@ def test_vector_search_against_brute_force(spark):
         right += len({*best} & {*found[q]})
     assert right >= 0.95 * 150 and len(found) == 30
     assert vector_search.nearest(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).isEmpty()
+
+
+def test_groups_of_texts_that_share_most_of_their_boilerplate(spark):
+    rng = random.Random(8)
+    notice = [make_text(rng, "en", 6) for _ in range(30)]
+    rows = []
+    for i in range(150):  # made-up texts in pairs: most of each text is the notice, and few words tell the pairs apart
+        own = make_text(rng, "en", 45).split()
+        other = own[:]
+        other[rng.randrange(45)] = "changed"
+        rows += [(2 * i + k, " ".join([*notice[:22], *words])) for k, words in enumerate((own, other))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(frame, words=4).collect()}
+    sets = {i: {tuple(t.lower().split()[k : k + 4]) for k in range(len(t.split()) - 3)} for i, t in rows}
+    root = {i: i for i in sets}
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for a, b in itertools.combinations(sets, 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((find(a), find(b)))
+            root[high] = low
+    assert got == {i: find(i) for i in sets}
+    assert len(set(got.values())) > 100
