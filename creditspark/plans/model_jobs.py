@@ -297,6 +297,21 @@ def lgd_ltv_origin_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("n", "slope", se.alias("std_error"))
 
 
+def lgd_gradient_descent(spark: SparkSession, data_dir: str, start: float = 0.1, rate: float = 0.01, steps: int = 1000) -> DataFrame:
+    """Slope and squared loss of LGD on LTV after every step of gradient descent.
+
+    Each step shrinks the distance to the least-squares slope by the same factor, so three means over the rows give all steps.
+    """
+    panel = load_panel(spark, data_dir).where((F.col("default_time") == 1) & F.col("lgd_time").isNotNull() & F.col("LTV_time").isNotNull())
+    x, y = F.col("LTV_time") / 100.0, F.col("lgd_time")
+    means = panel.agg(F.avg(x * x).alias("xx"), F.avg(x * y).alias("xy"), F.avg(y * y).alias("yy"))
+    best = F.when(F.col("xx") > 0, F.col("xy") / F.col("xx")).when(F.col("xx") == 0, start)
+    path = means.withColumn("best", best).withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+    beta = F.col("best") + (start - F.col("best")) * F.pow(1 - 2 * rate * F.col("xx"), F.col("step"))
+    least = F.greatest(F.col("yy") - F.col("best") * F.col("xy"), F.when(F.col("yy").isNotNull(), 0.0))
+    return path.withColumn("beta", beta).select("step", "beta", (least + F.col("xx") * (F.col("beta") - F.col("best")) ** 2).alias("loss"))
+
+
 def lgd_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = lgd_fit_rows(spark, data_dir)
     fit = glm.fit_ols(_train(rows), "lgd_time", Z_LGD)

@@ -34,7 +34,7 @@ def tokenised(lines: DataFrame) -> DataFrame:
     """Lines with one trailing carriage return dropped, split into trimmed fields; blank and header lines removed."""
     text = F.regexp_replace(F.col("line"), "\r$", "")
     out = lines.select("file_name", "line_no", "line", text.alias("__text"))
-    out = out.where(F.trim("__text") != "").withColumn("__fields", F.split("__text", ",", -1))
+    out = out.where(F.col("__text").rlike(r"\S")).withColumn("__fields", F.split("__text", ",", -1))
     return out.where(F.trim(F.element_at("__fields", 1)) != "id")
 
 
