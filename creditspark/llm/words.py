@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 # Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE = " \t\n\v\f\r"
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 
 
 def fold(doc_id: str, folds: int) -> Column:
