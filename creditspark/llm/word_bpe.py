@@ -11,6 +11,7 @@ import functools
 import json
 import os
 import unicodedata
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,7 @@ from creditspark.llm.words import gather, map_texts, word_codes
 from creditspark.sources.tables import read_table
 
 END = "\u0100"  # follows the last byte of a word, where the vocabulary writes </w>
-CACHE_BYTES = 32 << 20  # of words with their tokens, for each Python worker
+CACHE_BYTES = 64 << 20  # of words with their tokens, for each Python worker
 CACHED_PAIRS = 100_000
 # White space as Unicode lists it, since other definitions add the separators 1C to 1F.
 SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
@@ -75,7 +76,7 @@ class WordBpe:
         ranks = {t.replace(END, "\0").encode("latin-1"): i for t, i in self.ids.items()}
         self.merger = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self.good_pairs: dict[int, bool] = {}
-        self.cache: dict[str, list[int]] = {}
+        self.cache: dict[str, bytes] = {}
         self.room = CACHE_BYTES
 
     def merge(self, symbols: list[str]) -> list[str]:
@@ -143,8 +144,8 @@ class WordBpe:
                 self.good_pairs[pair] = known
         return known
 
-    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        """Tokens of stretches of text without white space."""
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Tokens of stretches of text without white space, as 32-bit numbers."""
         out = [self.cache.get(c) for c in chunks]
         new = [i for i, tokens in enumerate(out) if tokens is None]
         pieces = [self.split(chunks[i]) for i in new]
@@ -152,8 +153,8 @@ class WordBpe:
         tokens = dict(zip(words, self.encode_words([w + END for w in words]), strict=True))
         for i, found in zip(new, pieces, strict=True):
             one = len(found) == 1 and isinstance(found[0], str)
-            out[i] = tokens[found[0]] if one else [t for w in found for t in (tokens[w] if isinstance(w, str) else [w])]
-            size = 300 + 4 * len(chunks[i]) + 40 * len(out[i])  # no less than the objects take
+            out[i] = array("i", tokens[found[0]] if one else [t for w in found for t in (tokens[w] if isinstance(w, str) else [w])]).tobytes()
+            size = 200 + 4 * len(chunks[i]) + len(out[i])  # about what the objects take
             if size < self.room:
                 self.cache[chunks[i]] = out[i]
                 self.room -= size
@@ -198,8 +199,8 @@ def encode(docs: DataFrame, vocabulary: str, keep: list[str] | None = None, text
         doc, code, chunks = word_codes(texts)
         bpe = encoder(shared.value)
         tokens = bpe.encode_chunks(chunks.to_pylist())
-        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        flat = np.fromiter((t for p in tokens for t in p), np.int32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
+        flat = np.frombuffer(b"".join(tokens), np.int32)
         ends = np.cumsum(np.bincount(doc, sizes[code], len(texts)).astype(np.int64)) if len(code) else np.zeros(len(texts), np.int64)
         ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(gather(flat, sizes, code), pa.int32()))
         return {"ids": ids} | ({"decoded": join_tokens(ids, pa.array(bpe.strings))} if decoded else {})

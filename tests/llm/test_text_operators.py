@@ -157,7 +157,7 @@ def test_word_tokens_equal_the_library(docs, tokenizers_dir):
     texts = ["".join(rng.choices([*letters, "<|endoftext|>", " the"], k=rng.randrange(50))) for _ in range(1500)]
     for text in texts:
         _, code, chunks = word_codes(pa.array([text]))
-        tokens = own.encode_chunks(chunks.to_pylist())
+        tokens = [np.frombuffer(t, np.int32).tolist() for t in own.encode_chunks(chunks.to_pylist())]
         assert [t for c in code for t in tokens[c]] == whole.encode(text, add_special_tokens=False).ids
     vocabulary = open(path, encoding="utf-8").read()
     for r in word_bpe.decode(word_bpe.encode(docs, vocabulary), vocabulary).where("doc_id > 115").collect():
