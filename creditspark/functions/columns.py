@@ -104,3 +104,23 @@ def binary_entropy(p) -> Column:
 
 def information_bits(p) -> Column:
     return -F.log2(col(p))
+
+
+def normal_quantile(p) -> Column:
+    """Inverse of the standard normal distribution function; NULL unless 0 < p < 1.
+
+    Starts from the rational formula 26.2.23 of Abramowitz and Stegun for the
+    lower tail, within 0.00045, and refines it with two Halley steps. The steps
+    are a fold over an array, so the distribution function appears once.
+    """
+    x = col(p)
+    tail = F.when((x > 0) & (x < 1), F.least(x, F.lit(1.0) - x))
+    t = F.sqrt(-2.0 * F.log(tail))
+    start = (2.515517 + t * (0.802853 + t * 0.010328)) / (1.0 + t * (1.432788 + t * (0.189269 + t * 0.001308))) - t
+
+    def refine(z: Column, target: Column) -> Column:
+        u = (normal_cdf(z) - target) / normal_pdf(z)
+        return z - u / (1.0 + z * u / 2.0)
+
+    low = F.aggregate(F.array(tail, tail), start, refine)
+    return F.when(x > 0.5, -low).otherwise(low)
