@@ -6,7 +6,7 @@ with the bucket's most typical document, the one that shares its other buckets w
 most groups at the price of one pair for each member.
 
 Members of a bucket that are still in different groups are compared by small sketches, in tiles of bounded size. Every
-pair whose sketches are similar is confirmed in turn, the likeliest first, until none is left. A pair with a similarity
+pair whose sketches are similar is confirmed, the likeliest first. A pair with a similarity
 of 0.8 falls below LEAST_ESTIMATE about once in a million times.
 Null texts and texts without words belong to no group. Rows that repeat a document's id stand for one document.
 """
@@ -102,10 +102,10 @@ def mostly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return found.where(F.call_function("getbit", byte, (F.col("bit") % 8).cast("int")) == 1).select(*docs.columns)
 
 
-def likely_pairs(buckets: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
+def likely_pairs(buckets: DataFrame, sketches: DataFrame, width: int | None) -> DataFrame:
     """Pairs (a, b) of bucket members in different groups whose sketches are similar, and whether ``more`` are left.
 
-    ``buckets`` has band, a and group. A member is paired with the ``width`` likeliest members of each other group.
+    ``buckets`` has band, a and group. A member is paired with the ``width`` likeliest members of each other group, or with all.
     A crowded bucket is cut into parts of about TILE members, and every two parts meet in a tile of their own.
     """
     sizes = buckets.groupBy("band").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
@@ -136,9 +136,10 @@ def likely_pairs(buckets: DataFrame, sketches: DataFrame, width: int) -> DataFra
                     a, b = a[order], b[order]
                     first = np.flatnonzero(np.concatenate([[True], (np.diff(a) != 0) | (np.diff(group[start + b]) != 0)])[: len(a)])
                     rank = np.arange(len(a)) - np.repeat(first, np.diff(np.append(first, len(a))))
-                    more |= bool((rank >= width).any())
-                    rows.append(at + a[rank < width])
-                    partners.append(start + b[rank < width])
+                    near = rank < (width or len(rank))
+                    more |= not near.all()
+                    rows.append(at + a[near])
+                    partners.append(start + b[near])
             rows, partners = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (rows, partners))
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), ids.take(pa.array(partners)), pa.array(np.full(len(rows), more))], ["a", "b", "more"])
 
@@ -165,9 +166,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     texts = stored(mostly_among(texts, buckets.select(F.col("a").alias("doc_id"))), "bucket_texts")
     tried = stored(buckets.where("a <> b").select("a", "b").distinct(), "candidate_pairs")
     links = stored(confirm(tried, texts, words, percent), "confirmed_pairs")
-    groups, width = connected_components(links), 4
+    groups = connected_components(links)
     sketches = signed.select(F.col("doc_id").alias("a"), "sketch").dropDuplicates(["a"])
-    while True:
+    for width in (4, None):  # links between the likeliest pairs join groups, which spares most of the other pairs
         root = groups.select(F.col("node").alias("a"), F.col("root").alias("group"))
         grouped = buckets.select("band", "a").join(root, "a", "left").withColumn("group", F.coalesce("group", "a"))
         likely = stored(likely_pairs(grouped, sketches, width), "likely_pairs")
@@ -179,7 +180,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             groups = connected_components(links)
         if likely.where("more").isEmpty():
             break
-        tried, width = tried.unionByName(again), 8 * width
+        tried = tried.unionByName(again)
     grouped = members.join(groups.select(F.col("node").alias("class"), "root"), "class", "left")
     component = F.coalesce("root", "class", "doc_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
