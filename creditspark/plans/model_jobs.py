@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditspark.functions.columns import clip_prob, cross_entropy, inv_logit, null_double, safe_div
-from creditspark.operators import explore, glm
+from creditspark.operators import explore, glm, penalized
 from creditspark.operators.transforms import Levels, attach, spline_absolute
 from creditspark.operators.validation import auc, summary
 from creditspark.plans.feature_jobs import LGD_DRIVERS, PD_DRIVERS, lgd_panel, standardized_pd_panel
@@ -286,6 +286,27 @@ def lgd_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return glm.fit_ols(_train(lgd_fit_rows(spark, data_dir)), "lgd_time", Z_LGD).summary(spark)
 
 
+def lgd_penalized_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasso and ridge LGD models with state effects over the C grid (a smaller C penalises more), with their errors.
+
+    One pass over the rows gives the sums that all eight fits and both errors need; each lasso starts from the one before.
+    """
+    rows = lgd_fit_rows(spark, data_dir).select("split", "lgd_time", "state_orig_time", *Z_LGD).persist()
+    try:
+        states = Levels.fit(_train(rows), "state_orig_time").dummy_columns("state_")
+        features = {c: F.col(c) for c in Z_LGD} | {name: F.coalesce(c, F.lit(0.0)) for name, c in states.items()}
+        moments = penalized.split_moments(rows, "lgd_time", features, {s: F.col("split") == s for s in ("train", "test")})
+    finally:
+        rows.unpersist()
+    out, start = [], None
+    for c in PENALTY_GRID:
+        start = penalized.lasso(moments["train"], 1 / c, start)
+        for penalty, coef in (("lasso", start), ("ridge", penalized.ridge(moments["train"], 1 / c))):
+            errors = moments["train"].mse(coef), moments["test"].mse(coef)
+            out += [(penalty, c, term, float(b), *errors) for term, b in zip([penalized.INTERCEPT, *features], coef)]
+    return spark.createDataFrame(out, "penalty string, C double, term string, estimate double, train_mse double, test_mse double")
+
+
 def lgd_ltv_origin_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = load_panel(spark, data_dir).where((F.col("default_time") == 1) & F.col("lgd_time").isNotNull() & F.col("LTV_time").isNotNull())
     xy = panel.select((F.col("LTV_time") / 100.0).alias("x"), F.col("lgd_time").alias("y"))
