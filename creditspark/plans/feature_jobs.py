@@ -95,9 +95,11 @@ def fico_imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
                            (("constant", "fico_const"), ("median", "fico_median"), ("ols", "fico_ols"))])
     long = imputed.select("__true", F.explode(strategies).alias("s")).select("s.strategy", "s.v", "__true")
     err = F.col("v") - F.col("__true")
-    return long.groupBy("strategy").agg(
+    errors = long.groupBy("strategy").agg(
         F.count(F.lit(1)).alias("masked"), F.sqrt(F.avg(F.when(F.col("v").isNotNull(), err * err))).alias("rmse"),
         F.avg(F.when(F.col("v").isNotNull(), err)).alias("mean_error"))
+    every = spark.createDataFrame([("constant",), ("median",), ("ols",)], "strategy string")  # also where nothing was masked
+    return every.join(F.broadcast(errors), "strategy", "left").fillna(0, ["masked"])
 
 
 def winsorize_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
