@@ -93,7 +93,10 @@ def encoder(vocabulary: str) -> ByteBpe:
 
 
 def cut_documents(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encode every text with a separator after it and cut it into pieces of at most ``sequence`` tokens."""
+    """Encode every text with a separator after it and cut longer ones into pieces of ``sequence`` tokens.
+
+    The first piece takes what is left over, so it may be shorter; all others are full.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches):
@@ -105,8 +108,9 @@ def cut_documents(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE, do
             pieces = -(-counts // sequence)
             owner = np.repeat(np.arange(len(counts)), pieces)
             piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            start = piece * sequence
-            length = np.minimum(counts[owner] - start, sequence)
+            after = (pieces[owner] - piece) * sequence  # tokens from the start of a full piece to the end of its document
+            start = np.maximum(counts[owner] - after, 0)
+            length = counts[owner] - after + sequence - start
             at = (np.cumsum(counts) - counts)[owner] + start
             data = memoryview(ids.tobytes())
             crc = [zlib.crc32(data[4 * a : 4 * (a + n)]) for a, n in zip(at.tolist(), length.tolist(), strict=True)]

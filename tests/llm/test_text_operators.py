@@ -127,6 +127,14 @@ def test_packing_is_gapless_and_tight(docs, empty, tokenizers_dir):
     assert packing.pack_documents(empty, tokenizers_dir).isEmpty()
 
 
+def test_only_the_first_piece_of_a_document_is_shorter(docs, tokenizers_dir):
+    pieces = packing.pack_documents(docs, tokenizers_dir).toPandas()
+    assert pieces["piece"].max() > 1
+    for _, own in pieces.sort_values("piece").groupby("doc_id"):
+        assert (own["length"].iloc[1:] == 1024).all() and own["length"].iloc[0] > 0
+        assert own["start"].tolist() == [0, *own["length"].cumsum()[:-1]]
+
+
 def test_matching_fills_gaps_with_any_mix_of_lengths():
     rng = random.Random(3)
     for _ in range(200):
