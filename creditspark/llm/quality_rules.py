@@ -19,8 +19,6 @@ from creditspark.session import stored
 from creditspark.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
-# An n-gram enters a language's model from this share of its n-grams on, so a model has at most a million entries an order.
-LEAST_SHARE = 1e-6
 # Perplexity may lie between the language's median divided by the first and multiplied by the second.
 BAND = (1.2, 1.6)
 
@@ -70,7 +68,10 @@ def _exemplary(counts: dict[str, np.ndarray], doc: np.ndarray, code: np.ndarray,
 
 
 def language_models(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, CharModel]:
-    """Count the character n-grams of every exemplary text with Spark and estimate one model for each language."""
+    """Count the character n-grams of every exemplary text with Spark and estimate one model for each language.
+
+    A model holds every n-gram, however rare; its size follows the number of distinct ones, not the number of texts.
+    """
 
     def count(batches):
         for part in slices(batches, "text"):
@@ -85,9 +86,7 @@ def language_models(docs: DataFrame, text: str = "text", lang: str = "lang") ->
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(n), pa.string()), pa.array(grams, pa.string()), pa.array(n, pa.int64())], ["lang", "gram", "n"])
 
     counted = docs.select(docs[lang].cast("string").alias("lang"), docs[text].alias("text")).mapInArrow(count, "lang string, gram string, n long")
-    counted = stored(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language_models")
-    enough = counted.groupBy("lang").agg((F.sum("n") * LEAST_SHARE).alias("least"))
-    rows = counted.join(F.broadcast(enough), "lang").where("n >= least").select("lang", "gram", "n").toArrow().to_pandas()
+    rows = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     return {name: CharModel(list(part["gram"]), part["n"].to_numpy()) for name, part in rows.groupby("lang")}
 
 

@@ -80,6 +80,16 @@ def test_quality_counts_and_verdicts(docs, empty):
     assert quality_rules.keep_good_text(empty).columns == empty.columns and quality_rules.keep_good_text(empty).isEmpty()
 
 
+def test_language_models_keep_n_grams_rarer_than_one_in_a_million(spark):
+    rng = random.Random(8)
+    texts = [make_text(rng, "en", 70_000) for _ in range(5)] + [make_text(rng, "en", 60) + " qxjzvk"]  # made-up words
+    words = Counter(w for t in texts for w in t.split())
+    grams, n = quality_rules.count_grams(list(words), np.array(list(words.values())))
+    assert n.sum() > 1_000_000 and n.min() == 1
+    model = quality_rules.language_models(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string"))["en"]
+    assert max(map(len, model.keys)) == len(grams)
+
+
 def test_languages_of_held_out_text(docs, empty):
     model = language_id.learn_languages(docs.where("doc_id % 3 <> 0"))
     got = {r["doc_id"]: r for r in language_id.identify(docs.drop("score"), model).collect()}
