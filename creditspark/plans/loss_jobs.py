@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditspark.functions.columns import clip, normal_cdf, normal_quantile
+from creditspark.functions.columns import bound, clip, normal_cdf, normal_quantile
 from creditspark.functions.distributions import normal_quantile as normal_quantile_of
 from creditspark.operators.features import pd_feature_panel
 from creditspark.operators.glm import link_inverse
@@ -61,7 +61,7 @@ def credit_loss_provision(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_case_pd(pd: Column) -> Column:
     """Default probability in a year as bad as one in a thousand, by the one-factor model of the Basel rules."""
     factor = CORRELATION**0.5 * normal_quantile_of(CONFIDENCE)
-    return F.when((pd > 0) & (pd < 1), normal_cdf((normal_quantile(pd) + factor) / (1 - CORRELATION) ** 0.5)).otherwise(pd)
+    return F.when((pd > 0) & (pd < 1), bound((normal_quantile(pd) + factor) / (1 - CORRELATION) ** 0.5, normal_cdf)).otherwise(pd)
 
 
 def capital_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def capital_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes the table of loans behind it first.
     """
-    panel = load_panel(spark, data_dir)
+    panel = stored(load_panel(spark, data_dir), "loan_capital_panel")
     models = frozen_models(spark, data_dir)
 
     def yearly(score: Column) -> Column:

@@ -24,6 +24,12 @@ def test_capital_of_a_one_percent_loan(spark):
     assert [r[0] for r in got] == pytest.approx([0.110265, 0.0, 1.0], abs=1e-6)
 
 
+def test_worst_case_works_out_each_quantile_once(spark):
+    rows = spark.createDataFrame([(0.01,)], "p double").select(loss_jobs.worst_case_pd(F.col("p")).alias("w"))
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    assert plan.count("aggregate(") == 2  # one for each side of the median
+
+
 def test_discounted_losses_equal_the_sum_over_quarters(spark):
     loans = [(0.02, 0.4, 100_000.0, 0.015, 8, h) for h in (4, 8)]
     loans += [(0.05, 0.3, 10.0, 0.0, 5, 5), (0.0, 0.3, 10.0, 0.01, 5, 5), (1.0, 1.0, 10.0, 0.02, 3, 3), (0.3, 0.5, 7.0, 0.01, 1, 1), (0.0, 0.5, 7.0, 0.0, 4, 4)]
