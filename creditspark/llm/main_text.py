@@ -1,10 +1,10 @@
-"""Main text of web pages: page structure first, then differencing against the page with the nearest URL.
+"""Main text of web pages: differencing against the page with the nearest URL, confirmed by page structure.
 
 Pages of a host with equal lines count as one. Pages are sorted by host and path, and each is paired with its neighbour of
-the same host, so a copy is never compared with its own text. Text lines of both are
-aligned by longest common subsequence, and the lines they share are site furniture and deleted. The result is the same
-however the pages are partitioned. Where a page marks
-its article, the lines inside are its text and shared ones stay: quoted passages repeat between pages, too.
+the same host, so a copy is never compared with its own text. Text lines of both are aligned by longest common
+subsequence, and the lines they share are site furniture and deleted. The result is the same however the pages are
+partitioned. Where a page marks its article, the lines outside go, and of the shared lines inside only those that consist
+of links, such as menus: quoted passages repeat between pages, too.
 Null and empty pages give an empty text; a page without a URL, or alone on its host, is judged by structure only.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -26,6 +26,7 @@ from creditspark.session import stored
 from creditspark.sources.tables import read_table
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S)
+WORD = re.compile(r"\w")
 ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements whose content is never text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"}
@@ -44,7 +45,8 @@ ARTICLE = {"article", "main"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
-ARTICLE_LINE, OPEN_LINE = 1, 0
+# Kinds of lines: outside a marked article, inside, and inside with nothing but links.
+OPEN_LINE, ARTICLE_LINE, LINK_LINE = 0, 1, 2
 # Bits of alignment rows held at once, 32 MB; longer pages are aligned in halves.
 MOST_BITS = 1 << 28
 
@@ -60,22 +62,26 @@ def _marked(attributes: str, last_only: bool = False) -> bool:
 
 
 def text_lines(page: str) -> list[tuple[int, str]]:
-    """The lines of a page outside its furniture, each with whether it lies in a marked article."""
+    """The lines of a page outside its furniture, each with its kind."""
     lines: list[tuple[int, str]] = []
     parts: list[str] = []
     article = 0
+    linked, plain = False, False  # inside a link; the line has words outside of links
     skipped, depth = "", 0
     at = 0
 
     def end_line() -> None:
+        nonlocal plain
         if parts and (line := " ".join(html.unescape("".join(parts)).split())):
-            lines.append((ARTICLE_LINE if article else OPEN_LINE, line))
+            lines.append(((ARTICLE_LINE if plain else LINK_LINE) if article else OPEN_LINE, line))
         parts.clear()
+        plain = False
 
     while True:
         tag = TAG.search(page, at)
         if not skipped:
             parts.append(page[at : tag.start() if tag else len(page)])
+            plain = plain or not linked and WORD.search(html.unescape(parts[-1])) is not None
         if tag is None:
             break
         at = tag.end()
@@ -104,17 +110,19 @@ def text_lines(page: str) -> list[tuple[int, str]]:
             continue
         if name in INLINE:
             parts.append(" " * (name == "br"))
+            linked = not closing if name == "a" else linked
             continue
         end_line()
+        linked = linked and not closing  # a link left open ends with its block
         if name in ARTICLE:
             article = max(0, article + (-1 if closing else 1))
     end_line()
     return lines
 
 
-def alignment_rows(lines: list[str], other: list[str]) -> Iterator[int]:
+def alignment_rows(lines: list, other: list) -> Iterator[int]:
     """After each of ``lines``: a number with a 0 bit wherever the longest common subsequence with ``other`` grows."""
-    places: dict[str, int] = {}
+    places: dict[object, int] = {}
     for j, line in enumerate(other):
         places[line] = places.get(line, 0) | 1 << j
     full = (1 << len(other)) - 1
@@ -125,7 +133,7 @@ def alignment_rows(lines: list[str], other: list[str]) -> Iterator[int]:
         yield row
 
 
-def shared_lines(lines: list[str], other: list[str]) -> set[int]:
+def shared_lines(lines: list, other: list) -> set[int]:
     """Positions in ``lines`` of a longest common subsequence with ``other``."""
     both = set(lines) & set(other)
     at = [i for i, line in enumerate(lines) if line in both]
@@ -152,30 +160,28 @@ def shared_lines(lines: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[tuple[int, str]], neighbour: list[tuple[int, str]] | None) -> str:
-    """The article's lines where one is marked, else all lines that the neighbouring page doesn't share."""
-    if any(zone == ARTICLE_LINE for zone, _ in lines):
-        return "\n".join(line for zone, line in lines if zone == ARTICLE_LINE)
-    own = [line for _, line in lines]
-    common = shared_lines(own, [line for _, line in neighbour]) if neighbour else set()
-    return "\n".join(line for i, line in enumerate(own) if i not in common)
+def main_text(lines: list[tuple[int, str]], shared: Collection[int] | None) -> str:
+    """The lines that the neighbouring page doesn't share; where an article is marked, its running text and no line outside."""
+    shared = set(shared or ())
+    marked = any(kind != OPEN_LINE for kind, _ in lines)
+    return "\n".join(line for i, (kind, line) in enumerate(lines) if kind == ARTICLE_LINE or i not in shared and (kind == LINK_LINE or not marked))
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
-    """One row per page with its id, URL and main text."""
+    """One row per page with its id, URL, main text and ``n_shared``, how many of its lines the neighbouring page shares.
+
+    Only hashes of lines are sorted and compared; the lines themselves then meet the places of the shared ones.
+    """
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).cast("string").alias("url"), F.col(page).cast("string").alias("html"))
-    line = T.ArrayType(T.StructType([T.StructField("zone", T.IntegerType()), T.StructField("line", T.StringType())]))
+    line = T.ArrayType(T.StructType([T.StructField("kind", T.IntegerType()), T.StructField("line", T.StringType())]))
     parsed = T.StructType([rows.schema["page_id"], rows.schema["url"], T.StructField("lines", line)])
     parsed_arrow = to_arrow_schema(parsed)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "html"):
-            lines = [[{"zone": z, "line": x} for z, x in text_lines(p)] for p in part.column(2).to_pylist()]
+            lines = [[{"kind": k, "line": x} for k, x in text_lines(p)] for p in part.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1).cast(parsed_arrow.field(1).type), pa.array(lines, parsed_arrow.field(2).type)], schema=parsed_arrow)
 
-    out = T.StructType([T.StructField("host", T.StringType()), T.StructField("digest", T.LongType()), T.StructField("text", T.StringType())])
-    out_arrow = to_arrow_schema(out)
-
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pair each page with the one before it in order, and the first of a host with the one after it.
 
@@ -183,35 +189,28 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
         """
         before: tuple[tuple, list] | None = None
         waiting = None
-
-        def batch(found):
-            return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*found, strict=True), out_arrow, strict=True)], schema=out_arrow)
-
         for part in batches:
             found = []
-            for host, digest, lines, number, inside in zip(*(part.column(i).to_pylist() for i in range(5)), strict=True):
-                own = [(x["zone"], x["line"]) for x in lines]
+            for host, digest, marks, number, inside in zip(*(part.column(i).to_pylist() for i in range(5)), strict=True):
                 if waiting:
-                    found.append((*waiting[:2], main_text(waiting[2], own if (number, host) == before[0] else None)))
+                    if (number, host) == before[0]:
+                        found.append((*waiting[:2], sorted(shared_lines(waiting[2], marks))))
                     waiting = None
                 if inside and before and before[0] == (number, host):
-                    found.append((host, digest, main_text(own, before[1])))
+                    found.append((host, digest, sorted(shared_lines(marks, before[1]))))
                 elif inside:
-                    waiting = (host, digest, own)
-                before = ((number, host), own)
-            if found:
-                yield batch(found)
-        if waiting:
-            yield batch([(*waiting[:2], main_text(waiting[2], None))])
+                    waiting = (host, digest, marks)
+                before = ((number, host), marks)
+            hosts, digests, shared = zip(*found, strict=True) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(digests, pa.int64()), pa.array(shared, pa.list_(pa.int32()))], ["host", "digest", "shared"])
 
     address = F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)([^?#]*)", 1), F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)([^?#]*)", 2)
+    # Parsed once for the hashes and once for the text, which takes less than storing all lines.
     lines = rows.mapInArrow(parse, parsed).withColumns({"host": F.nullif(F.lower(address[0]), F.lit("")), "path": address[1], "digest": F.xxhash64("lines")})
-    # Other pages are judged by themselves; lines move only for hosts that have a page to compare.
-    compared = F.col("host").isNotNull() & (F.size("lines") > 0) & ~F.exists("lines", lambda x: x["zone"] == ARTICLE_LINE)
-    hosts = stored(lines.where(compared).select("host").distinct(), "unmarked_hosts")
-    near = stored(lines.join(hosts, "host", "left_semi"), "page_lines")
     place = F.struct("path", "page_id")
-    different = near.groupBy("host", "digest").agg(F.min(place).alias("place"), F.min_by("lines", place).alias("lines"))
+    marks = F.transform("lines", lambda x: F.xxhash64(x["line"]))
+    compared = lines.where(F.col("host").isNotNull() & (F.size("lines") > 0)).select("host", "digest", place.alias("place"), marks.alias("marks"))
+    different = compared.groupBy("host", "digest").agg(F.min("place").alias("place"), F.min_by("marks", "place").alias("marks"))
     ranges = stored(different.repartitionByRange("host", "place").withColumn("range", F.spark_partition_id()), "page_ranges")
     page, at = F.struct(*different.columns), F.struct("host", "place")
     ends = ranges.groupBy("range").agg(F.min_by(page, at).alias("first"), F.max_by(page, at).alias("last"))
@@ -219,18 +218,21 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     beside = F.broadcast(ranges.select("range").distinct().select("range", F.lag("range").over(order).alias("before"), F.lead("range").over(order).alias("after")))
     around = [ends.join(beside, "range").where(F.col(to).isNotNull()).select(f"{end}.*", F.col(to).alias("range")) for end, to in (("first", "before"), ("last", "after"))]
     ranges = ranges.withColumn("inside", F.lit(True)).unionByName(around[0].unionByName(around[1]).withColumn("inside", F.lit(False)))
-    ranges = ranges.repartition("range").sortWithinPartitions("range", "host", "place").select("host", "digest", "lines", "range", "inside")
-    paired = near.where(compared).drop("lines").join(ranges.mapInArrow(difference, out), ["host", "digest"]).select("page_id", "url", "text")
+    ranges = ranges.repartition("range").sortWithinPartitions("range", "host", "place").select("host", "digest", "marks", "range", "inside")
+    found = ranges.mapInArrow(difference, "host string, digest long, shared array<int>").where(F.size("shared") > 0)
 
-    def by_structure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            texts = [main_text([(x["zone"], x["line"]) for x in own], None) for own in part.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+            shared = part.column(3).to_pylist()
+            texts = [main_text([(x["kind"], x["line"]) for x in own], at) for own, at in zip(part.column(2).to_pylist(), shared, strict=True)]
+            counts = pa.array([len(at or ()) for at in shared], pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string()), counts], ["page_id", "url", "text", "n_shared"])
 
-    single = T.StructType([rows.schema["page_id"], rows.schema["url"], T.StructField("text", T.StringType())])
-    return paired.unionByName(lines.where(~compared).select("page_id", "url", "lines").mapInArrow(by_structure, single))
+    out = T.StructType([rows.schema["page_id"], rows.schema["url"], T.StructField("text", T.StringType()), T.StructField("n_shared", T.LongType())])
+    return lines.join(found, ["host", "digest"], "left").select("page_id", "url", "lines", "shared").mapInArrow(confirm, out)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, with its length in code points."""
-    return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    found = extract_main_text(read_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared")

@@ -36,3 +36,11 @@ def test_neighbours_are_found_across_partitions(spark, partitions):
         spark.conf.set("spark.sql.shuffle.partitions", old[0])
         spark.conf.set("spark.sql.adaptive.enabled", old[1])
     assert got == {i: f"Text {i}" for i in range(6)} | {6: "Home\nAlone"}
+
+
+def test_marked_articles_are_compared_with_their_neighbours(spark):
+    menu = '<p><a href="/">Home</a> | <a href="/news">News</a></p>'
+    rows = [(i, f"http://a.example/{i}", f'<div>Welcome</div><article>{menu}<p>Text {i}</p><p>A quoted passage</p><p><a href="/{i}">Source {i}</a></p></article>') for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: (r["text"], r["n_shared"]) for r in extract_main_text(pages).collect()}
+    assert got == {i: (f"Text {i}\nA quoted passage\nSource {i}", 3) for i in range(4)}
