@@ -10,6 +10,8 @@ import pandas as pd
 import pytest
 
 from creditspark.operators import unsupervised as U
+from creditspark.plans import unsupervised_jobs
+from creditspark.plans.model_jobs import pd_fit_rows
 
 
 def _brute_single(X):
@@ -99,9 +101,42 @@ def test_kmeans_centres_are_member_means(spark):
     assert wcss == pytest.approx(sum(((pts[lab == k] - centres[k]) ** 2).sum() for k in range(2)))
 
 
+def test_clusterings_share_their_passes_and_stop_when_no_row_moves(spark):
+    rng = np.random.default_rng(4)
+    pts = rng.normal(size=(4000, 2)) * 1e3 + 0.1
+    df = spark.createDataFrame(pts.tolist(), "x double, y double").repartition(16).persist()
+    starts = [pts[:k] for k in (2, 3, 5)]
+    want, passes = [], 0
+    for centres in starts:
+        for step in itertools.count(1):
+            lab = np.argmin(((pts[:, None] - centres[None]) ** 2).sum(-1), axis=1)
+            new = np.stack([pts[lab == k].mean(0) for k in range(len(centres))])
+            if np.allclose(new, centres, rtol=1e-12):
+                break
+            centres = new
+        want.append(centres)
+        passes = max(passes, step)
+    df.count()
+    spark.sparkContext.setJobGroup("lloyd", "clusterings")
+    got = U.lloyd(df, ["x", "y"], starts, max_iter=500)
+    spark.sparkContext.setJobGroup("", "")
+    for (centres, wcss), right in zip(got, want, strict=True):
+        assert np.allclose(centres, right)
+        assert wcss == pytest.approx(((pts[:, None] - right[None]) ** 2).sum(-1).min(axis=1).sum())
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("lloyd")) <= passes + 1
+    df.unpersist()
+
+
 def test_principal_components_signs():
     cov = np.array([[2.0, 0.8], [0.8, 1.0]])
     vals, vecs = U.principal_components(cov)
     assert vals[0] >= vals[1]
     for j in range(2):
         assert vecs[np.argmax(np.abs(vecs[:, j])), j] > 0
+
+
+def test_the_panel_is_built_once_for_a_model(spark, odd_dir):
+    frames = [unsupervised_jobs.pd_dataprep(spark, odd_dir), pd_fit_rows(spark, odd_dir), pd_fit_rows(spark, odd_dir, "train")]
+    assert not [f for frame in frames for f in frame.inputFiles() if "loan_quarters" in f]
+    train = frames[1].where("split = 'train'")
+    assert frames[2].count() == train.count() and frames[2].exceptAll(train).isEmpty()
