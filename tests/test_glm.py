@@ -89,3 +89,11 @@ def test_l2_shrinks_and_large_c_matches_mle(spark):
     assert np.linalg.norm(small.coef[1:]) < np.linalg.norm(mle.coef[1:])
     assert np.allclose(big.coef, mle.coef, atol=1e-3)
     assert any(abs(c) < 1e-9 for c in lasso.coef[1:]) or np.linalg.norm(lasso.coef[1:]) < np.linalg.norm(mle.coef[1:])
+
+
+def test_logit_sums_of_masked_rows(spark):
+    rows = spark.createDataFrame([(1.0, 1.0, 800.0, True), (0.0, 1.0, -2.0, True), (1.0, 1.0, 0.5, False), (0.0, 1.0, 3.0, None)], "y double, a double, b double, m boolean")
+    (ll, score, info), (none, *_) = glm.logit_sums(rows.withColumn("off", F.lit(False)), "y", ["a", "b"], [np.array([0.0, 1.0]), np.zeros(2)], ["m", "off"])
+    p = 1 / (1 + math.exp(2))
+    assert ll == pytest.approx(math.log(1 - p)) and none == 0
+    assert score == pytest.approx([-p, 2 * p]) and info == pytest.approx(p * (1 - p) * np.array([[1, -2], [-2, 4]]))
