@@ -7,15 +7,23 @@ that reach; only these are searched row by row. A group of any size is spread ov
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditspark.session import stored
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def z_order(columns: Sequence[str], bits: int = 8, reach: float = 4.0) -> Column:
     """A number whose order keeps nearby points together: the bits of all columns, each cut into steps over +-``reach``."""
@@ -31,6 +39,42 @@ def blocks(rows: DataFrame, keys: Sequence[str], features: Sequence[str], block_
     return numbered.groupBy(*keys, "block").agg(F.count(F.lit(1)).alias("n"), *box, F.collect_list(F.struct("id", *features)).alias("members"))
 
 
+def _nearest_of_blocks(k: int):
+    """For each pair of blocks: the ``k`` nearest members of the second to every case of the first, none beyond ``reach``."""
+
+    def points(rows: pa.ListArray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        ids, *features = rows.flatten().flatten()
+        return rows.offsets.to_numpy() - rows.offsets[0].as_py(), ids, np.stack([c.to_numpy(zero_copy_only=False) for c in features])
+
+    def run(batches):
+        for batch in batches:
+            *keys, reaches, cases, members = batch.columns
+            (starts, ids, at), (others, controls, to) = points(cases), points(members)
+            by_id = np.empty(len(controls), np.int64)
+            by_id[pc.sort_indices(controls).to_numpy()] = np.arange(len(controls))
+            for pair, reach in enumerate(reaches.to_numpy()):
+                a, b = others[pair], others[pair + 1]
+                low, high = to[:, a:b].min(axis=1)[:, None], to[:, a:b].max(axis=1)[:, None]
+                mine = at[:, starts[pair] : starts[pair + 1]]
+                within = starts[pair] + np.flatnonzero(np.maximum(0.0, np.maximum(low - mine, mine - high)).sum(axis=0) <= reach)
+                for first in range(0, len(within), 128):
+                    rows = within[first : first + 128]
+                    distance = sum(np.abs(y[a:b] - x[rows, None]) for x, y in zip(at, to, strict=True))
+                    most = np.minimum(np.partition(distance, k - 1, axis=1)[:, k - 1], reach) if b - a > k else np.full(len(rows), reach)
+                    case, other = np.nonzero(distance <= most[:, None])
+                    order = np.lexsort((by_id[a + other], distance[case, other], case))
+                    case, other = case[order], other[order]
+                    best = np.arange(len(case)) - np.searchsorted(case, case) < k
+                    case, other = case[best], other[best]
+                    group = pa.array(np.full(len(case), pair))
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.take(pa.array(rows[case])), *(c.take(group) for c in keys), pa.array(distance[case, other]), controls.take(pa.array(a + other))],
+                        ["id", *batch.schema.names[: len(keys)], "distance", "control_id"],
+                    )
+
+    return run
+
+
 def nearest_rows(cases: DataFrame, candidates: DataFrame, keys: Sequence[str], features: Sequence[str], k: int = 5, block_rows: int = 2048) -> DataFrame:
     """The ``k`` nearest candidates of every case in its group: ``keys, id, rank, control_id, distance``.
 
@@ -51,20 +95,15 @@ def nearest_rows(cases: DataFrame, candidates: DataFrame, keys: Sequence[str], f
     least = reduce(add, [F.greatest(F.lit(0.0), F.col(f"b.low_{i}") - F.col(f"a.high_{i}"), F.col(f"a.low_{i}") - F.col(f"b.high_{i}")) for i in sides])
     most = reduce(add, [F.greatest(F.col(f"b.high_{i}") - F.col(f"a.low_{i}"), F.col(f"a.high_{i}") - F.col(f"b.low_{i}")) for i in sides])
     pairs = a.join(b, same).select(F.col("a.block").alias("case_block"), *[F.col(f"a.{c}").alias(c) for c in keys], F.col("b.block").alias("block"),
-                                   least.alias("least"), F.when(F.col("b.n") >= k, most).alias("most"), *[F.col(f"b.{s}_{i}") for i in sides for s in ("low", "high")])
+                                   least.alias("least"), F.when(F.col("b.n") >= k, most).alias("most"))
     reach = F.coalesce(F.min("most").over(Window.partitionBy("case_block", *keys)), F.lit(float("inf")))
     near = pairs.withColumn("reach", reach * (1 + 1e-9)).where(F.col("least") <= F.col("reach")).drop("least", "most")
 
-    points = left.select(F.col("block").alias("case_block"), *keys, F.explode("members").alias("case"))
-    to_box = reduce(add, [F.greatest(F.lit(0.0), F.col(f"n.low_{i}") - F.col(f"p.case.{c}"), F.col(f"p.case.{c}") - F.col(f"n.high_{i}")) for i, c in enumerate(features)])
-    same = reduce(Column.__and__, [F.col("p.case_block") == F.col("n.case_block"), *[F.col(f"p.{c}").eqNullSafe(F.col(f"n.{c}")) for c in keys], to_box <= F.col("n.reach")])
-    visits = points.alias("p").join(near.alias("n"), same).select("p.case", *[F.col(f"p.{c}") for c in keys], "n.block")
-    same = reduce(Column.__and__, [F.col("v.block") == F.col("m.block"), *[F.col(f"v.{c}").eqNullSafe(F.col(f"m.{c}")) for c in keys]])
-
-    def measured(member: Column) -> Column:
-        return F.struct(reduce(add, [F.abs(member[c] - F.col(f"v.case.{c}")) for c in features]).alias("distance"), member["id"].alias("control_id"))
-
-    best = F.slice(F.array_sort(F.transform("m.members", measured)), 1, k)
-    found = visits.alias("v").join(right.alias("m"), same).select(F.col("v.case.id").alias("id"), *[F.col(f"v.{c}") for c in keys], F.inline(best))
+    for side, name in ((left, "case_block"), (right, "block")):
+        with_rows = side.select(F.col("block").alias(name), *keys, F.col("members").alias(f"{name}_rows"))
+        same = reduce(Column.__and__, [F.col(f"n.{name}") == F.col(f"m.{name}"), *[F.col(f"n.{c}").eqNullSafe(F.col(f"m.{c}")) for c in keys]])
+        near = near.alias("n").join(with_rows.alias("m"), same).select("n.*", f"m.{name}_rows")
+    schema = T.StructType([*(cases.schema[c] for c in ["id", *keys]), T.StructField("distance", T.DoubleType()), T.StructField("control_id", candidates.schema["id"].dataType)])
+    found = near.select(*keys, "reach", "case_block_rows", "block_rows").mapInArrow(_nearest_of_blocks(k), schema)
     order = Window.partitionBy("id", *keys).orderBy("distance", "control_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(*keys, "id", "rank", "control_id", "distance")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from creditspark.operators import penalized
 from creditspark.operators.drift import drift, reference_bins
-from creditspark.operators.matching import nearest_rows
+from creditspark.operators.matching import _nearest_of_blocks, nearest_rows
 from creditspark.plans import model_jobs, monitoring_jobs, unsupervised_jobs
 
 
@@ -37,6 +38,18 @@ def test_nearest_rows_equal_a_search_of_all_pairs(spark, block_rows):
     assert {(r.id, r["rank"]): (r.control_id, round(r.distance, 9)) for r in got} == want and len(got) == len(want)
 
 
+def test_a_pair_of_blocks_gives_the_nearest_within_reach():
+    def block(ids, xs):
+        return [{"id": i, "x": float(x)} for i, x in zip(ids, xs)]
+
+    batch = pa.RecordBatch.from_pydict({
+        "g": ["a", None], "reach": [2.0, np.inf],
+        "cases": [block([1, 2], [0, 9]), block([3], [5])], "members": [block([8, 7, 6, 5], [1, 1, -1, 3]), block([4], [50])],
+    })
+    found = [r for part in _nearest_of_blocks(2)([batch]) for r in part.to_pylist()]
+    assert [tuple(r.values()) for r in found] == [(1, "a", 1.0, 6), (1, "a", 1.0, 7), (3, None, 45.0, 4)]
+
+
 def test_cases_without_candidates_or_values_have_no_rows(spark):
     schema = "id long, g string, x double"
     cases = spark.createDataFrame([(1, "a", 0.0), (2, "b", 0.0), (3, "a", None), (4, "a", float("nan"))], schema)
