@@ -6,7 +6,8 @@ with the bucket's most typical document, the one that shares its other buckets w
 most groups at the price of one pair for each member.
 
 Members of a bucket that are still in different groups are compared by small sketches, in tiles of bounded size. Every
-pair whose sketches are similar is confirmed, the likeliest first. A pair with a similarity
+pair whose sketches are similar is confirmed within its tile, the likeliest first, unless other links have joined its groups.
+Only links leave a tile, so the rows between steps grow with the documents and not with the pairs. A pair with a similarity
 of 0.8 falls below LEAST_ESTIMATE about once in a million times.
 Null texts and texts without words belong to no group. Rows that repeat a document's id stand for one document.
 """
@@ -16,10 +17,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditspark.llm.shingles import BINS, band_keys, shingle_sets, similarity_at_least, sketch, sketch_similarity
+from creditspark.llm.shingles import BANDS, BINS, band_keys, shingle_sets, similarity_at_least, sketch, sketch_similarity
 from creditspark.llm.words import map_texts
 from creditspark.session import stored
 from creditspark.sources.tables import read_table
@@ -28,7 +29,9 @@ from creditspark.sources.tables import read_table
 FILTER_BITS = 1 << 26
 # Sketches less alike than this are not compared further. 160 bins estimate 0.8 with a standard error of 0.03.
 LEAST_ESTIMATE = 0.65
+# Most members of a part of a bucket, and most shingles of all its members together (16 MB), about.
 TILE = 1000
+TILE_HASHES = 1 << 21
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -102,50 +105,77 @@ def mostly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return found.where(F.call_function("getbit", byte, (F.col("bit") % 8).cast("int")) == 1).select(*docs.columns)
 
 
-def likely_pairs(buckets: DataFrame, sketches: DataFrame, width: int | None) -> DataFrame:
-    """Pairs (a, b) of bucket members in different groups whose sketches are similar, and whether ``more`` are left.
+def likely_pairs(members: pa.StructArray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the members of one tile in different groups whose sketches are similar, the likeliest pair first.
 
-    ``buckets`` has band, a and group. A member is paired with the ``width`` likeliest members of each other group, or with all.
-    A crowded bucket is cut into parts of about TILE members, and every two parts meet in a tile of their own.
+    Members of a band's two parts are only paired across them. A pair that meets in several bands counts in the first of them.
     """
-    sizes = buckets.groupBy("band").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
-    open_ = buckets.join(sizes.where("low <> high").select("band", F.ceil(F.col("n") / TILE).cast("int").alias("parts")), "band")
+    group, part = (members.field(c).dictionary_encode().indices.to_numpy() for c in ("group", "part"))
+    sketches = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+    bands = members.field("bands").flatten().to_numpy().reshape(-1, BANDS)
+    apart, found = part.any(), []
+    for at in range(0, len(group), 64):
+        alike = sketch_similarity(sketches[at : at + 64], sketches)
+        alike[(group[at : at + 64, None] == group) | (apart & (part[at : at + 64, None] == part))] = 0
+        a, b = np.nonzero(np.triu(alike, at + 1) >= LEAST_ESTIMATE)
+        first = (bands[at + a] == bands[b]).argmax(axis=1)
+        here = bands[b, first] == band
+        found.append((at + a[here], b[here], alike[a[here], b[here]]))
+    a, b, alike = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(-alike, kind="stable")
+    return a[order], b[order]
+
+
+def tiles_of(members: DataFrame) -> DataFrame:
+    """One row for each tile, with a list of its members."""
+    tile = ["band", "low", "high"]
+    return members.groupBy(*tile).agg(F.collect_list(F.struct(*[c for c in members.columns if c not in tile])).alias("members"))
+
+
+def missed_links(buckets: DataFrame, signatures: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all groups with similar members in one bucket. ``buckets`` has band, a, n_shingles and group.
+
+    A crowded bucket is cut into parts, and every two parts meet in a tile of their own. Sketches tell which members of a tile
+    may have a link to another group; only those return with their full sets. A tile yields fewer links than it has members.
+    """
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("hashes"), F.min("group").alias("least"), F.max("group").alias("most"))
+    parts = F.ceil(F.greatest(F.col("n") / TILE, F.col("hashes") / TILE_HASHES)).cast("int")
+    open_ = buckets.join(sizes.where("least <> most").select("band", parts.alias("parts")), "band")
     part = F.pmod(F.xxhash64("a"), F.col("parts")).cast("int")
-    placed = open_.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).join(sketches, "a")
-    tile = [F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
-    tiles = placed.groupBy("band", *tile).agg(F.collect_list(F.struct("a", "group", "part", "sketch")).alias("members"))
+    placed = open_.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).join(signatures, "a")
+    placed = placed.select("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "a", "group", "part", "sketch", "bands")
 
-    def compare(batches):
-        for batch in batches:
-            lists = batch.column(0)
-            ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-            ids, groups, parts, found = lists.flatten().flatten()
-            group, part = groups.dictionary_encode().indices.to_numpy(), parts.to_numpy()
-            values = np.frombuffer(b"".join(found.to_pylist()), np.uint8).reshape(-1, BINS)
-            rows, partners, more = [], [], False
-            for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-                apart = part[start:end].min() != part[start:end].max()  # two parts: only pairs between them
-                for at in range(start, end, 64):
-                    stop = min(at + 64, end)
-                    alike = sketch_similarity(values[at:stop], values[start:end])
-                    alike[group[at:stop, None] == group[None, start:end]] = 0
-                    if apart:
-                        alike[part[at:stop, None] == part[None, start:end]] = 0
-                    a, b = np.nonzero(alike >= LEAST_ESTIMATE)
-                    order = np.lexsort((-alike[a, b], group[start + b], a))
-                    a, b = a[order], b[order]
-                    first = np.flatnonzero(np.concatenate([[True], (np.diff(a) != 0) | (np.diff(group[start + b]) != 0)])[: len(a)])
-                    rank = np.arange(len(a)) - np.repeat(first, np.diff(np.append(first, len(a))))
-                    near = rank < (width or len(rank))
-                    more |= not near.all()
-                    rows.append(at + a[near])
-                    partners.append(start + b[near])
-            rows, partners = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (rows, partners))
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), ids.take(pa.array(partners)), pa.array(np.full(len(rows), more))], ["a", "b", "more"])
+    names = placed.columns
 
+    def suspect(batches):
+        for batch in batches:
+            for at, band in enumerate(batch.column(0).to_pylist()):
+                members = batch.column(3).slice(at, 1).flatten()
+                some = pa.array(np.unique(np.concatenate(likely_pairs(members, band))))
+                if len(some):
+                    tile = [batch.column(k).take(pa.array(np.full(len(some), at))) for k in range(3)]
+                    yield pa.RecordBatch.from_arrays([*tile, *members.take(some).flatten()], names)
+
+    def link(batches):
+        for batch in batches:
+            links = []
+            for at, band in enumerate(batch.column(0).to_pylist()):
+                members = batch.column(3).slice(at, 1).flatten()
+                sets = [np.frombuffer(x, np.uint64) for x in members.field("hashes").to_pylist()]
+                group = members.field("group").dictionary_encode().indices.to_numpy().copy()
+                ids = members.field("a").to_pylist()
+                for a, b in zip(*(x.tolist() for x in likely_pairs(members, band)), strict=True):
+                    if group[a] != group[b] and similarity_at_least(sets[a], sets[b], percent):
+                        group[group == group[b]] = group[a]
+                        links.append((ids[a], ids[b]))
+            a, b = zip(*links, strict=True) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(x, batch.column(3).type.value_type.field("a").type) for x in (a, b)], ["a", "b"])
+
+    suspects = stored(tiles_of(placed).mapInArrow(suspect, placed.schema), "likely_members")
+    wanted = texts.join(suspects.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = map_texts(wanted, "hashes binary", lambda part: {"hashes": [x.tobytes() for x in shingle_sets(part.column(1), words)]}, ["doc_id"])
     kind = buckets.schema["a"].dataType.simpleString()
-    pairs = tiles.select("members").mapInArrow(compare, f"a {kind}, b {kind}, more boolean")
-    return pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.max("more").alias("more"))
+    return tiles_of(suspects.join(sets.withColumnRenamed("doc_id", "a"), "a")).mapInArrow(link, f"a {kind}, b {kind}")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -155,32 +185,24 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class"))
     members = stored(signed.join(classes, "digest", "left").withColumn("bands", F.when(F.col("doc_id") == F.col("class"), F.col("bands"))).drop("digest"), "text_classes")
 
-    placed = members.where("bands is not null").select(F.col("doc_id").alias("a"), F.explode("bands").alias("band")).distinct()
+    placed = members.where("bands is not null").select(F.col("doc_id").alias("a"), "n_shingles", F.explode("bands").alias("band")).dropDuplicates(["a", "band"])
     crowded = placed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stored(placed.join(crowded, "band"), "signature_buckets")
-    typical = buckets.groupBy("a").agg(F.sum("n").alias("met"))
-    centres = buckets.join(typical, "a").groupBy("band").agg(F.max(F.struct("met", (-F.col("a")).alias("a"))).alias("top"))
-    buckets = stored(buckets.join(centres.select("band", (-F.col("top.a")).alias("b")), "band").select("band", "a", "b"), "bucket_centres")
+    typical = buckets.withColumn("met", F.sum("n").over(Window.partitionBy("a")))
+    centres = typical.groupBy("band").agg(F.max(F.struct("met", (-F.col("a")).alias("a"))).alias("top"))
+    buckets = stored(buckets.join(centres.select("band", (-F.col("top.a")).alias("b")), "band").select("band", "a", "b", "n_shingles"), "bucket_centres")
 
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
     texts = stored(mostly_among(texts, buckets.select(F.col("a").alias("doc_id"))), "bucket_texts")
     tried = stored(buckets.where("a <> b").select("a", "b").distinct(), "candidate_pairs")
     links = stored(confirm(tried, texts, words, percent), "confirmed_pairs")
     groups = connected_components(links)
-    sketches = signed.select(F.col("doc_id").alias("a"), "sketch").dropDuplicates(["a"])
-    for width in (4, None):  # links between the likeliest pairs join groups, which spares most of the other pairs
-        root = groups.select(F.col("node").alias("a"), F.col("root").alias("group"))
-        grouped = buckets.select("band", "a").join(root, "a", "left").withColumn("group", F.coalesce("group", "a"))
-        likely = stored(likely_pairs(grouped, sketches, width), "likely_pairs")
-        both = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        again = stored(likely.select("a", "b").join(both, ["a", "b"], "left_anti"), "candidate_pairs")
-        found = stored(confirm(again, texts, words, percent), "confirmed_pairs")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = connected_components(links)
-        if likely.where("more").isEmpty():
-            break
-        tried = tried.unionByName(again)
+    root = groups.select(F.col("node").alias("a"), F.col("root").alias("group"))
+    grouped = buckets.select("band", "a", "n_shingles").join(root, "a", "left").withColumn("group", F.coalesce("group", "a"))
+    signatures = members.where("bands is not null").select(F.col("doc_id").alias("a"), "sketch", "bands").dropDuplicates(["a"])
+    found = stored(missed_links(grouped, signatures, texts, words, percent), "missed_links")
+    if not found.isEmpty():
+        groups = connected_components(links.unionByName(found))
     grouped = members.join(groups.select(F.col("node").alias("class"), "root"), "class", "left")
     component = F.coalesce("root", "class", "doc_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))

@@ -312,3 +312,20 @@ def test_groups_of_texts_that_share_most_of_their_boilerplate(spark):
             root[high] = low
     assert got == {i: find(i) for i in sets}
     assert len(set(got.values())) > 100
+
+
+def test_a_bucket_yields_links_and_not_all_pairs(spark, monkeypatch):
+    """Forty made-up texts that all resemble each other meet in one bucket: 780 pairs, but 39 links join them."""
+    rng = random.Random(9)
+    words = [f"w{rng.random()}" for _ in range(90)]
+    texts = spark.createDataFrame([(i, " ".join([*words[: 2 * i], "changed", *words[2 * i + 1 :]])) for i in range(40)], "doc_id long, text string")
+    signed = near_duplicates.sign(texts, 4).withColumns({"a": F.col("doc_id"), "group": F.col("doc_id"), "band": F.lit(7).cast("long")}).cache()
+    signatures = signed.select("a", "sketch", F.array_repeat("band", 32).alias("bands"))
+    for tile in (1000, 15):
+        monkeypatch.setattr(near_duplicates, "TILE", tile)
+        links = [(r["a"], r["b"]) for r in near_duplicates.missed_links(signed.select("band", "a", "n_shingles", "group"), signatures, texts, 4, 80).collect()]
+        joined = {0}
+        for _ in links:
+            joined |= {x for link in links if joined & {*link} for x in link}
+        assert joined == {*range(40)}
+        assert len(links) == 39 if tile == 1000 else len(links) < 6 * 40
